@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import text as tx
+from shelfmark.operators.ordering import number_rows
 from shelfmark.sources.tables import ROW_ID
 
 ORDER = "_ord"
@@ -215,15 +216,13 @@ class Upsert:
 
 
 def assign_rising_ids(df: DataFrame, order_col: str, base: DataFrame, name: str) -> DataFrame:
-    """Give each row an id above ``base`` (a one-row, one-column frame) that rises with
-    ``order_col``.
+    """Number rows ``base + 1``, ``base + 2``, ... in ``order_col`` order (``base`` is a one-row,
+    one-column frame, such as the largest id in use).
 
-    A global sort range-partitions the rows, so ids from ``monotonically_increasing_id`` rise in
-    sort order across partitions; they are unique with gaps, which identities allow.
+    Uses the distributed numbering of ``number_rows``, so no single task sorts all rows.
     """
     base_col = base.columns[0]
-    ordered = df.orderBy(order_col)
-    return (ordered.withColumn("_mono", F.monotonically_increasing_id())
-            .crossJoin(F.broadcast(base))  # one row
-            .withColumn(name, (F.col(base_col) + 1 + F.col("_mono")).cast("bigint"))
-            .drop("_mono", base_col))
+    numbered = number_rows(df, [order_col], (), "_rank")
+    return (numbered.crossJoin(F.broadcast(base))  # one row
+            .withColumn(name, (F.col(base_col) + F.col("_rank")).cast("bigint"))
+            .drop("_rank", base_col))
