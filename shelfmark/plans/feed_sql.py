@@ -446,3 +446,19 @@ SELECT error_id, title, genre, ratings, price, ups, error_message, error_date FR
 WHERE error_id NOT IN (SELECT error_id FROM replay)
 UNION ALL
 SELECT error_id, t, g, r, price, k, reason, error_date FROM judged WHERE reason IS NOT NULL"""
+
+SCAN_LISTING_PAGES_SQL = r"""
+WITH listed AS (
+  SELECT f.crawl_id, f.fetch_id, f.status,
+    TRY_CAST(regexp_extract(substr(f.url, length(c.base_url) + 1),
+                            '^catalogue/page-([1-9][0-9]*)\.html$', 1) AS INTEGER) AS page_num
+  FROM page_fetches f JOIN crawl_runs c USING (crawl_id)
+  WHERE starts_with(f.url, c.base_url)
+    AND regexp_matches(substr(f.url, length(c.base_url) + 1), '^catalogue/page-[1-9][0-9]*\.html$')),
+best AS (
+  SELECT crawl_id, page_num, max(fetch_id) AS fetch_id, arg_max(status, fetch_id) AS status
+  FROM listed WHERE page_num IS NOT NULL GROUP BY crawl_id, page_num),
+ok AS (
+  SELECT *, row_number() OVER (PARTITION BY crawl_id ORDER BY page_num) AS rn
+  FROM best WHERE status = 200)
+SELECT crawl_id, page_num, fetch_id FROM ok WHERE rn = page_num"""
