@@ -62,7 +62,8 @@ def base_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
 
 
 def apply_load(store: TableStore, upsert: Upsert, order_col: str, now: datetime | None = None,
-               operator: str | None = None, extra_rejects: DataFrame | None = None) -> dict | None:
+               operator: str | None = None, extra_rejects: DataFrame | None = None,
+               meta: dict | None = None) -> dict | None:
     """Run a planned upsert against ``store``; commit catalogue, dead letters and audit row.
 
     ``extra_rejects`` are rows set aside before the merge (such as failed extractions), in the
@@ -91,7 +92,7 @@ def apply_load(store: TableStore, upsert: Upsert, order_col: str, now: datetime
     audit = audit_row(spark, store.read("load_audit"), counts, total, last_error, now, operator)
     store.commit({"book_catalogue": settled.catalogue,
                   "load_errors": append_dead_letters(errors, new_errors),
-                  "load_audit": audit}, meta=counts)
+                  "load_audit": audit}, meta={**counts, **(meta or {})})
     return counts
 
 

@@ -46,11 +46,18 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base or {})
+        self._commits: list[dict] | None = None
 
     # -- commit log -------------------------------------------------------------------------------
 
     def commits(self) -> list[dict]:
-        """Committed runs in commit order (the log holds one small row per run)."""
+        """Committed runs in commit order (the log holds one small row per run). The list is
+        read once per store object and kept up to date by ``commit``; one writer per store."""
+        if self._commits is None:
+            self._commits = self._read_commits()
+        return list(self._commits)
+
+    def _read_commits(self) -> list[dict]:
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*").collect()
         except Exception as exc:  # no commit yet: the folder does not exist
@@ -66,10 +73,19 @@ class TableStore:
 
     # -- reads ------------------------------------------------------------------------------------
 
-    def read(self, table: str) -> DataFrame:
-        schema = SNAPSHOT_TABLES.get(table) or APPEND_TABLES.get(table)
+    def committed_meta(self, key: str) -> list:
+        """Values of ``key`` recorded in the metadata of committed runs (such as stream epochs)."""
+        return [c["meta"][key] for c in self.commits() if key in c["meta"]]
+
+    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """A table as committed. Tables other than the catalogue and dead letters are append
+        tables: every committed run's rows, after the base rows. ``schema`` types an append
+        table that has no declared schema."""
+        schema = SNAPSHOT_TABLES.get(table) or APPEND_TABLES.get(table) or schema
         commits = [c for c in self.commits() if table in c["tables"]]
-        if table in APPEND_TABLES:
+        if table not in SNAPSHOT_TABLES:
+            if schema is None:
+                raise ValueError(f"table {table!r} needs a schema")
             parts = [self._typed(self.base[table], schema)] if table in self.base else []
             parts += [self.spark.read.schema(schema).parquet(self._path(table, c["run"]))
                       for c in commits]
@@ -99,11 +115,10 @@ class TableStore:
         number = len(self.commits()) + 1
         run = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
-            schema = SNAPSHOT_TABLES.get(name) or APPEND_TABLES.get(name)
-            if schema is None:
-                raise ValueError(f"unknown table {name!r}")
+            schema = SNAPSHOT_TABLES.get(name) or APPEND_TABLES.get(name) or df.schema
             self._typed(df, schema).write.mode("errorifexists").parquet(self._path(name, run))
         record = [(run, number, json.dumps(sorted(tables)), json.dumps(dict(meta or {}), default=str))]
         (self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_commits/{run}"))
+        self._commits = self._read_commits()
         return run
