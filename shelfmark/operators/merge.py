@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import text as tx
 from shelfmark.operators.ordering import number_rows
+from shelfmark.session import materialize
 from shelfmark.sources.tables import ROW_ID
 
 ORDER = "_ord"
@@ -52,15 +53,15 @@ def with_load_order(records: DataFrame, order_cols: Sequence[str]) -> DataFrame:
 def _attach_key_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Left-join per-key facts (keyed by ``_fkey``) to rows on ``ups``.
 
-    Rows without a key skip the join: they are rejects, and NULL join keys would otherwise all
-    hash into one shuffle partition.
+    Rows without a key never match, but NULL join keys would all hash into one shuffle partition;
+    the second join column spreads them by row order instead (keyed rows use 0 on both sides).
     """
-    keyed = rows.where(F.col("ups").isNotNull())
-    joined = keyed.join(facts, keyed["ups"] == F.col("_fkey"), "left")
-    unkeyed = rows.where(F.col("ups").isNull())
-    for field in facts.schema.fields:
-        unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return joined.unionByName(unkeyed)
+    salted = rows.withColumn("_spread", F.when(F.col("ups").isNull(), F.xxhash64(ORDER))
+                             .otherwise(F.lit(0).cast("bigint")))
+    keyed = facts.withColumn("_fspread", F.lit(0).cast("bigint"))
+    joined = salted.join(keyed, (F.col("ups") == F.col("_fkey"))
+                         & (F.col("_spread") == F.col("_fspread")), "left")
+    return joined.drop("_spread", "_fspread")
 
 
 def _pre_reason() -> Column:
@@ -91,10 +92,10 @@ class Upsert:
         Catalogue, rejects and counts are then all derived from one evaluation of the input,
         instead of re-reading and re-cleaning it for each output.
         """
-        rows = self.rows.checkpoint(eager=True)
+        rows = materialize(self.rows)
         done = Upsert(self.records, self.target, self.policy)
         done.__dict__["rows"] = rows
-        done.__dict__["_accepted"] = rows.where(F.col("reason").isNull())
+        done.__dict__["_accepted"] = (rows, F.col("reason").isNull())
         return done
 
     # -- per-row verdicts -------------------------------------------------------------------------
@@ -112,8 +113,11 @@ class Upsert:
             judged = recs.withColumn("reason", F.coalesce(
                 _pre_reason(), F.when(~tx.price_positive("price"), F.lit("price_not_positive"))))
             judged = judged.withColumn("ratings", tx.map_rating_fixed("submitted_ratings"))
-            first = (judged.where(F.col("reason").isNull())
-                     .groupBy("ups").agg(F.min(ORDER).alias("_first")))
+            # Conditional aggregation instead of filter-then-aggregate: a filter on the verdict
+            # would be pushed under the cleaning projection and re-evaluate it inline.
+            first = (judged.groupBy("ups")
+                     .agg(F.min(F.when(F.col("reason").isNull(), F.col(ORDER))).alias("_first"))
+                     .where(F.col("_first").isNotNull()))
             facts = (first.join(self._target_keys, first["ups"] == F.col("_tkey"), "left")
                      .select(F.col("ups").alias("_fkey"), "_first", "_existed"))
             joined = _attach_key_facts(judged, facts)
@@ -128,10 +132,8 @@ class Upsert:
         insert_ok = (F.col("_pre").isNull()
                      & tx.rating_in_domain(tx.map_rating_reference("submitted_ratings"), "reference")
                      & tx.price_positive("price"))
-        first = (pre.where(insert_ok).groupBy("ups").agg(F.min(ORDER).alias("_first")))
-        keys = (pre.where(F.col("ups").isNotNull()).select("ups").distinct())
-        facts = (keys.join(first, "ups", "left")
-                 .join(self._target_keys, F.col("ups") == F.col("_tkey"), "left")
+        first = pre.groupBy("ups").agg(F.min(F.when(insert_ok, F.col(ORDER))).alias("_first"))
+        facts = (first.join(self._target_keys, F.col("ups") == F.col("_tkey"), "left")
                  .select(F.col("ups").alias("_fkey"), "_first", "_existed"))
         joined = _attach_key_facts(pre, facts)
         is_update = (F.col("_existed").isNotNull()
@@ -158,24 +160,34 @@ class Upsert:
     # -- per-key results --------------------------------------------------------------------------
 
     @cached_property
-    def _accepted(self) -> DataFrame:
+    def _accepted(self) -> tuple[DataFrame, Column]:
+        """Rows to summarise per key, and the condition that a row is accepted."""
         if self.policy == "fixed":
             # Acceptance depends on the row alone under the fixed policy: no join needed.
             reason = F.coalesce(_pre_reason(),
                                 F.when(~tx.price_positive("price"), F.lit("price_not_positive")))
-            return (self.records.where(reason.isNull())
-                    .withColumn("ratings", tx.map_rating_fixed("ratings")))
-        return self.rows.where(F.col("reason").isNull())
+            rows = self.records.withColumn("ratings", tx.map_rating_fixed("ratings"))
+            return rows, reason.isNull()
+        return self.rows, F.col("reason").isNull()
 
     @cached_property
     def winners(self) -> DataFrame:
         """One row per key with accepted rows: its values from the last accepted row,
-        ``first_ord``/``last_ord`` and ``n_accepted`` (repeats counted)."""
-        return (self._accepted.groupBy("ups").agg(
-            F.max_by(F.struct(*VALUE_COLS), F.col(ORDER)).alias("_v"),
-            F.min(ORDER).alias("first_ord"),
-            F.max(ORDER).alias("last_ord"),
-            F.count(F.lit(1)).alias("n_accepted"))
+        ``first_ord``/``last_ord`` and ``n_accepted`` (repeats counted).
+
+        Conditional aggregates (``max_by`` and ``min`` skip NULL orderings) keep the verdict out
+        of a filter. The result is one row per key, far smaller than the rows, and is written
+        once since the catalogue reads it three times (untouched, updated and new keys).
+        """
+        rows, ok = self._accepted
+        order = F.when(ok, F.col(ORDER))
+        per_key = rows.groupBy("ups").agg(
+            F.max_by(F.struct(*VALUE_COLS), order).alias("_v"),
+            F.min(order).alias("first_ord"),
+            F.max(order).alias("last_ord"),
+            F.count_if(ok).alias("n_accepted"))
+        return materialize(
+            per_key.where(F.col("n_accepted") > 0)  # implies a key: key_null rows are rejected
             .select("ups", *[F.col(f"_v.{c}").alias(c) for c in VALUE_COLS],
                     "first_ord", "last_ord", "n_accepted"))
 

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.session import materialize
+
 BATCH_SIZE = 100
 
 
@@ -27,10 +29,9 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[s
     not force a new sort with different range bounds.
     """
     keys = [*group_cols, *order_cols]
-    ordered = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     stats = ordered.groupBy("_pid", *group_cols).agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy(*group_cols).orderBy("_pid")

@@ -23,7 +23,7 @@ from shelfmark.operators.dead_letters import (append_dead_letters, clear_summary
 from shelfmark.operators.merge import VALUE_COLS, Upsert, with_load_order
 from shelfmark.operators.ordering import assign_batches as _assign_batches
 from shelfmark.schemas import RECORD_FIELDS, WIDTH_LIMITS
-from shelfmark.session import new_work_dir
+from shelfmark.session import materialize, new_work_dir
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import read_feed, read_table
 
@@ -78,7 +78,7 @@ def apply_load(store: TableStore, upsert: Upsert, order_col: str, now: datetime
         order_col, "title", "genre", F.col("submitted_ratings").alias("ratings"), "price", "ups",
         "reason", *(["detail"] if "detail" in rows.columns else []))
     if extra_rejects is not None:
-        extra = extra_rejects.checkpoint(eager=True)
+        extra = materialize(extra_rejects)
         n_extra = extra.count()
         counts["rejected"] += n_extra
         counts["total"] += n_extra
@@ -86,7 +86,7 @@ def apply_load(store: TableStore, upsert: Upsert, order_col: str, now: datetime
     if counts["total"] == 0:
         return None
     errors = store.read("load_errors")
-    new_errors = new_dead_letters(rejected, errors, order_col, now).checkpoint(eager=True)
+    new_errors = materialize(new_dead_letters(rejected, errors, order_col, now))
     last_error = (new_errors if counts["rejected"] else errors).agg(F.max("error_id")).first()[0]
     total = upsert.target.count() + counts["inserted"]
     audit = audit_row(spark, store.read("load_audit"), counts, total, last_error, now, operator)
@@ -265,7 +265,7 @@ def read_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def clear_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the dead-letter table; report rows removed and the highest id, kept for numbering."""
     errors = read_table(spark, data_dir, "load_errors")
-    summary = clear_summary(errors).checkpoint(eager=True)
+    summary = materialize(clear_summary(errors))
     store = TableStore(spark, new_work_dir(spark, "clear-dead-letters"), {"load_errors": errors})
     store.commit({"load_errors": errors.limit(0)},
                  meta={"max_error_id": summary.first()["max_error_id"]})

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. AQE re-plans joins at run time: it turns a sort-merge join into a
 # broadcast join only when the measured side is below the broadcast threshold, and it splits
@@ -52,3 +53,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and continue from the written copy.
+
+    A reliable checkpoint writes its data in a second job after the one that computes it; the rows
+    are kept (memory, spilling to disk) for that second job, so the plan runs only once. The
+    written copy survives lost executors and cuts the lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

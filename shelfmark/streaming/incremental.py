@@ -30,6 +30,7 @@ from shelfmark.operators.merge import Upsert, with_load_order
 from shelfmark.plans.crawl import load_crawls
 from shelfmark.plans.feed import apply_load
 from shelfmark.schemas import BOOK_FEED, PAGE_FETCHES
+from shelfmark.session import materialize
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import with_row_id
 
@@ -126,7 +127,7 @@ def _load_ready(store: TableStore, crawls: DataFrame, idle_gap: timedelta | None
         if horizon is None:
             return
         last = last.where(F.col("_last") < F.lit(horizon - idle_gap))
-    ready = last.join(loaded, "crawl_id", "left_anti").select("crawl_id").checkpoint(eager=True)
+    ready = materialize(last.join(loaded, "crawl_id", "left_anti").select("crawl_id"))
     if ready.isEmpty():
         return
     load_crawls(store, log.join(ready, "crawl_id", "left_semi"),
