@@ -7,6 +7,7 @@ folder under the session's checkpoint folder and return what they wrote, read ba
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,8 +25,9 @@ from shelfmark.operators.merge import VALUE_COLS, Upsert, with_load_order
 from shelfmark.operators.ordering import assign_batches as _assign_batches
 from shelfmark.schemas import RECORD_FIELDS, WIDTH_LIMITS
 from shelfmark.session import materialize, new_work_dir
+from shelfmark.sources import jdbc
 from shelfmark.sources.store import TableStore
-from shelfmark.sources.tables import read_feed, read_table
+from shelfmark.sources.tables import read_feed, read_table, with_row_id
 
 RUN = "source_file"
 
@@ -486,3 +488,26 @@ def write_catalogue_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("book_catalogue")
 
 
+
+
+def publish_catalogue_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
+                           properties: dict[str, str] | None = None) -> DataFrame:
+    """Publish the loaded catalogue to a relational table in batches of 100 and read it back.
+
+    Without ``url``, an in-memory Derby database inside the driver's JVM stands in for the
+    database server (local runs only; executors on other machines cannot reach it).
+    """
+    catalogue = run_feed_load(spark, data_dir, "fixed").read("book_catalogue")
+    if url is None:
+        url = f"jdbc:derby:memory:shelfmark_{uuid.uuid4().hex[:8]};create=true"
+        properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", **(properties or {})}
+    jdbc.publish_table(spark, catalogue, url, "BOOK_STORE", properties)
+    return jdbc.read_table(spark, url, "BOOK_STORE", properties)
+
+
+def genre_kpis_after_load(feed_rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Clean a raw feed (each ``source_file`` one run), load it into ``catalogue`` under the
+    fixed policy, and report genre figures of the result."""
+    records = with_load_order(conform_records(clean_records(with_row_id(feed_rows), [RUN])),
+                              ["seq"])
+    return reports.catalogue_kpis(Upsert(records, catalogue, "fixed").catalogue)
