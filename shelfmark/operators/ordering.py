@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.session import materialize
@@ -57,3 +57,33 @@ def assign_batches(df: DataFrame, order_cols: Sequence[str] = ("seq",),
     """
     numbered = number_rows(df, order_cols, group_cols, "position")
     return numbered.withColumn("batch_id", F.floor((F.col("position") - 1) / F.lit(size)).cast("bigint"))
+
+
+def running_count_before(df: DataFrame, order: Sequence[Column], group_cols: Sequence[str],
+                         flag_col: str, name: str) -> DataFrame:
+    """Add ``name``: how many rows of the same group, earlier in ``order``, have ``flag_col`` set.
+
+    Same scheme as ``number_rows``: range partitioning spreads a large group over many
+    partitions, a window per (partition, group) counts locally, and per-partition totals (a small
+    table) give each partition its offset.
+    """
+    keys = [*[F.col(c) for c in group_cols], *order]
+    ordered = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_mid", F.monotonically_increasing_id())
+                          .withColumn("_w", F.col(flag_col).cast("int")))
+    local = (Window.partitionBy("_pid", *group_cols).orderBy("_mid")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    counted = ordered.withColumn("_local", F.coalesce(F.sum("_w").over(local), F.lit(0)))
+    totals = ordered.groupBy("_pid", *group_cols).agg(F.sum("_w").alias("_n"))
+    before = (Window.partitionBy(*group_cols).orderBy("_pid")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        F.col("_pid").alias("_opid"), *[F.col(c).alias(f"_og_{c}") for c in group_cols], "_before")
+    cond = F.col("_pid") == F.col("_opid")
+    for c in group_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_og_{c}"))
+    return (counted.join(offsets, cond, "inner")
+            .withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint"))
+            .drop("_pid", "_mid", "_w", "_local", "_before", "_opid",
+                  *[f"_og_{c}" for c in group_cols]))

@@ -18,6 +18,7 @@ from shelfmark.operators import quality, reports
 from shelfmark.operators.audit import audit_row, batch_counts
 from shelfmark.operators.cleaning import (clean_records, column_modes, conform_records,
                                           impute_modes, row_reason)
+from shelfmark.operators.dominance import count_overtaking
 from shelfmark.operators.dead_letters import (append_dead_letters, clear_summary,
                                               new_dead_letters, read_dead_letters as _read_dl,
                                               replayable)
@@ -511,3 +512,15 @@ def genre_kpis_after_load(feed_rows: DataFrame, catalogue: DataFrame) -> DataFra
     records = with_load_order(conform_records(clean_records(with_row_id(feed_rows), [RUN])),
                               ["seq"])
     return reports.catalogue_kpis(Upsert(records, catalogue, "fixed").catalogue)
+
+
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed files that arrived after a file of a later crawl, with how many such files."""
+    feed_rows = read_table(spark, data_dir, "book_feed")
+    crawls = read_table(spark, data_dir, "crawl_runs").select("crawl_id", "started_at")
+    files = (feed_rows.groupBy(RUN).agg(F.min("crawl_id").alias("crawl_id"),
+                                        F.max("arrived_at").alias("arrived_at"))
+             .join(crawls, "crawl_id"))
+    overtaken = count_overtaking(files, RUN, "arrived_at", "started_at")
+    return (files.join(overtaken, RUN).where(F.col("n") > 0)
+            .select(RUN, "crawl_id", "arrived_at", F.col("n").alias("overtaken_by")))
