@@ -51,8 +51,13 @@ def validated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_feed_load(spark: SparkSession, data_dir: str, policy: str = "fixed") -> Upsert:
-    """The whole feed merged into the catalogue in seq order."""
-    records = with_load_order(conformed_feed(spark, data_dir), ["seq"])
+    """The whole feed merged into the catalogue in seq order.
+
+    The load records are written once (reliable checkpoint): the merge reads them for the per-key
+    facts and again for the per-row verdicts, and Spark does not share the cleaning (scan, mode
+    shuffle, regular expressions) between the two branches of a plan.
+    """
+    records = materialize(with_load_order(conformed_feed(spark, data_dir), ["seq"]))
     return Upsert(records, read_table(spark, data_dir, "book_catalogue"), policy)
 
 
