@@ -419,39 +419,55 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("_acc", F.lit(0)).cast("bigint").alias("accepted_in_file"))
 
 
+def _accepted() -> "F.Column":
+    """The verdict as a condition for conditional aggregates. Aggregating with it, rather than
+    filtering first, keeps Catalyst from pushing the filter under the cleaning projection, where
+    it would evaluate the cleaning expressions a second time."""
+    return F.col("reason").isNull()
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys delivered more than once by accepted rows, with files, prices and seq span."""
-    acc = validated_feed(spark, data_dir).where(F.col("reason").isNull())
-    return (acc.groupBy("ups").agg(
-        F.count(F.lit(1)).alias("n_accepted"),
-        F.count_distinct(RUN).alias("n_files"),
-        F.count_distinct("price").alias("n_prices"),
-        F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    v, ok = validated_feed(spark, data_dir), _accepted()
+    return (v.groupBy("ups").agg(
+        F.count_if(ok).alias("n_accepted"),
+        F.count_distinct(F.when(ok, F.col(RUN))).alias("n_files"),
+        F.count_distinct(F.when(ok, F.col("price"))).alias("n_prices"),
+        F.min(F.when(ok, F.col("price"))).alias("min_price"),
+        F.max(F.when(ok, F.col("price"))).alias("max_price"),
+        F.min(F.when(ok, F.col("seq"))).alias("first_seq"),
+        F.max(F.when(ok, F.col("seq"))).alias("last_seq"))
         .where(F.col("n_accepted") >= 2))
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price changes of each key from one file to the next, as stored by the load."""
-    acc = validated_feed(spark, data_dir).where(F.col("reason").isNull())
-    per_file = acc.groupBy("ups", RUN).agg(
-        F.max_by("price", F.struct("seq", "_rid")).alias("new_price"),
-        F.min("seq").alias("_first"))
+    """Price changes of each key from one file to the next, as stored by the load.
+
+    Rows are first reduced to one per (key, file); the window then runs over a key's files only,
+    so a key present in every row is still a short window partition.
+    """
+    v, ok = validated_feed(spark, data_dir), _accepted()
+    per_file = (v.groupBy("ups", RUN).agg(
+        F.max_by("price", F.when(ok, F.struct("seq", "_rid"))).alias("new_price"),
+        F.min(F.when(ok, F.col("seq"))).alias("_first"),
+        F.count_if(ok).alias("_n"))
+        .where(F.col("_n") > 0))
     w = Window.partitionBy("ups").orderBy("_first")
     prev = per_file.withColumn("old_price", F.lag("new_price").over(w)) \
-        .withColumn("_n", F.row_number().over(w))
-    return (prev.where((F.col("_n") > 1) & ~F.col("old_price").eqNullSafe(F.col("new_price")))
+        .withColumn("_k", F.row_number().over(w))
+    return (prev.where((F.col("_k") > 1) & ~F.col("old_price").eqNullSafe(F.col("new_price")))
             .select("ups", RUN, "old_price", "new_price"))
 
 
 def new_books_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rows and keys new to the catalogue per feed file."""
-    v = validated_feed(spark, data_dir)
+    v, ok = validated_feed(spark, data_dir), _accepted()
     files = v.groupBy(RUN).agg(F.min("crawl_id").alias("crawl_id"),
-                               F.count_if(F.col("reason").isNull()).alias("accepted_rows"))
+                               F.count_if(ok).alias("accepted_rows"))
     cat = read_table(spark, data_dir, "book_catalogue").select("ups")
-    firsts = (v.where(F.col("reason").isNull()).groupBy("ups")
-              .agg(F.min_by(RUN, "seq").alias(RUN)))
+    firsts = (v.groupBy("ups").agg(F.min_by(RUN, F.when(ok, F.col("seq"))).alias(RUN),
+                                   F.count_if(ok).alias("_n"))
+              .where(F.col("_n") > 0))
     new = firsts.join(cat, "ups", "left_anti").groupBy(RUN).agg(
         F.count(F.lit(1)).alias("new_keys"))
     return files.join(new, RUN, "left").select(
@@ -461,7 +477,8 @@ def new_books_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def books_absent_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue books that no accepted feed row mentions."""
-    keys = validated_feed(spark, data_dir).where(F.col("reason").isNull()).select("ups")
+    keys = (validated_feed(spark, data_dir).groupBy("ups")
+            .agg(F.count_if(_accepted()).alias("_n")).where(F.col("_n") > 0).select("ups"))
     cat = read_table(spark, data_dir, "book_catalogue")
     return cat.join(keys, "ups", "left_anti").select("store_id", "ups", "title")
 

@@ -79,7 +79,10 @@ def listing_links(fetches: DataFrame, crawls: DataFrame) -> DataFrame:
     """One row per ``h3 > a`` link of each used listing page:
     (crawl_id, page_num, link_pos, seq, href, url)."""
     used = used_listings(listing_pages(fetches, crawls))
-    pages = used.join(fetches.select("fetch_id", "html"), "fetch_id")
+    # Only listing pages' html may cross the join's shuffle: a narrow address filter first.
+    listing_html = (fetches.where(F.col("url").rlike(r"catalogue/page-[1-9][0-9]*\.html$"))
+                    .select("fetch_id", "html"))
+    pages = used.join(listing_html, "fetch_id")
     links = pages.select("crawl_id", "page_num",
                          F.posexplode(_links_udf("html")).alias("link_pos", "href"))
     bases = crawls.select("crawl_id", "base_url")
@@ -126,8 +129,9 @@ def book_records(fetches: DataFrame, crawls: DataFrame) -> DataFrame:
     five fields NULL and reason 'extract_failed'.
     """
     links = detail_lookup(listing_links(fetches, crawls), fetches)
-    parsed = parsed_pages(fetches.join(links.select("fetch_id").distinct(), "fetch_id", "left_semi"))
-    joined = links.join(parsed, "fetch_id", "left")
+    # Pages are parsed where they are read (a narrow map over status-200 rows); only the small
+    # parsed fields take part in the join, never the html.
+    joined = links.join(parsed_pages(fetches), "fetch_id", "left")
     failed = F.col("complete").isNull() | ~F.col("complete")
     fields = [F.when(~failed, F.col(c)).alias(c) for c in BOOK_FIELD_TYPE.names]
     return joined.select("crawl_id", "seq", "url", *fields,

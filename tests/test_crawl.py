@@ -94,3 +94,30 @@ def test_crawl_without_page_one_does_not_load(spark):
          P.book_records(fetches, crawls).groupBy("crawl_id").count()
          .withColumnRenamed("count", "n_records").collect()}
     assert n == {1: 5}
+
+
+def test_one_load_equals_crawl_by_crawl(spark, data_root):
+    """Loading all crawls at once equals loading them one after another in start order."""
+    from pyspark.sql import functions as F
+
+    from shelfmark.sources.store import TableStore
+    from shelfmark.sources.tables import read_table
+
+    sf_dir = f"{data_root}/sf0.001"
+    fetches = read_table(spark, sf_dir, "page_fetches")
+    crawls = read_table(spark, sf_dir, "crawl_runs")
+    base = {n: read_table(spark, sf_dir, n) for n in ("book_catalogue", "load_errors", "load_audit")}
+    root = f"{checkpoint_dir(spark)}/crawl-eq-{uuid.uuid4().hex[:8]}"
+    at_once = TableStore(spark, f"{root}/once", base)
+    C.load_crawls(at_once, fetches, crawls, "fixed")
+    stepwise = TableStore(spark, f"{root}/steps", base)
+    for row in crawls.orderBy("started_at", "crawl_id").collect():
+        one = crawls.where(F.col("crawl_id") == row.crawl_id)
+        C.load_crawls(stepwise, fetches.where(F.col("crawl_id") == row.crawl_id), one, "fixed")
+
+    def rows(store, table, drop=()):
+        return sorted(tuple(r) for r in store.read(table).drop(*drop).collect())
+
+    assert rows(at_once, "book_catalogue") == rows(stepwise, "book_catalogue")
+    assert rows(at_once, "load_errors", ["error_date"]) == rows(stepwise, "load_errors", ["error_date"])
+    assert rows(at_once, "load_audit", ["insert_time"]) == rows(stepwise, "load_audit", ["insert_time"])
