@@ -20,14 +20,23 @@ from shelfmark.session import materialize
 BATCH_SIZE = 100
 
 
+# Up to this many rows, numbering runs as one window (a single sort in one task): the count is
+# checked first, so the bound is proven, and small inputs skip the range-partitioned passes.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def number_rows(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
-                name: str = "position") -> DataFrame:
+                name: str = "position", single_task_rows: int | None = None) -> DataFrame:
     """Add ``name``: the row's 1-based position within its group in ``order_cols`` order.
 
-    Rows equal in all sort columns (identical copies) take adjacent positions. The sorted rows are
-    checkpointed so that both passes see the same partitioning, and so that a lost executor does
-    not force a new sort with different range bounds.
+    Rows equal in all sort columns (identical copies) take adjacent positions. Above
+    ``single_task_rows`` rows, the sorted rows are written once so that both passes see the same
+    partitioning, and a lost executor does not force a new sort with different range bounds.
     """
+    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    if df.count() <= limit:
+        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     keys = [*group_cols, *order_cols]
     ordered = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
                           .withColumn("_pid", F.spark_partition_id())
@@ -60,13 +69,20 @@ def assign_batches(df: DataFrame, order_cols: Sequence[str] = ("seq",),
 
 
 def running_count_before(df: DataFrame, order: Sequence[Column], group_cols: Sequence[str],
-                         flag_col: str, name: str) -> DataFrame:
+                         flag_col: str, name: str,
+                         single_task_rows: int | None = None) -> DataFrame:
     """Add ``name``: how many rows of the same group, earlier in ``order``, have ``flag_col`` set.
 
     Same scheme as ``number_rows``: range partitioning spreads a large group over many
     partitions, a window per (partition, group) counts locally, and per-partition totals (a small
-    table) give each partition its offset.
+    table) give each partition its offset. Small inputs (a checked count) use one window.
     """
+    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    if df.count() <= limit:
+        w = (Window.partitionBy(*group_cols).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, -1))
+        return df.withColumn(name, F.coalesce(F.sum(F.col(flag_col).cast("int")).over(w),
+                                              F.lit(0)).cast("bigint"))
     keys = [*[F.col(c) for c in group_cols], *order]
     ordered = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
                           .withColumn("_pid", F.spark_partition_id())

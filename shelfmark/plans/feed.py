@@ -94,13 +94,16 @@ def apply_load(store: TableStore, upsert: Upsert, order_col: str, now: datetime
     if counts["total"] == 0:
         return None
     errors = store.read("load_errors")
-    new_errors = materialize(new_dead_letters(rejected, errors, order_col, now))
-    last_error = (new_errors if counts["rejected"] else errors).agg(F.max("error_id")).first()[0]
-    total = upsert.target.count() + counts["inserted"]
+    new_errors = new_dead_letters(rejected, errors, order_col, now)
+    # New dead-letter ids are dense above the largest id, so the last one follows by arithmetic.
+    base_error = errors.agg(F.max("error_id")).first()[0]
+    last_error = (base_error or 0) + counts["rejected"] if counts["rejected"] else base_error
+    total = store.catalogue_rows(upsert.target) + counts["inserted"]
     audit = audit_row(spark, store.read("load_audit"), counts, total, last_error, now, operator)
     store.commit({"book_catalogue": settled.catalogue,
                   "load_errors": append_dead_letters(errors, new_errors),
-                  "load_audit": audit}, meta={**counts, **(meta or {})})
+                  "load_audit": audit},
+                 meta={**counts, **(meta or {}), "catalogue_rows": total})
     return counts
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. AQE re-plans joins at run time: it turns a sort-merge join into a
@@ -56,14 +55,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the reliable checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and continue from it.
 
-    A reliable checkpoint writes its data in a second job after the one that computes it; the rows
-    are kept (memory, spilling to disk) for that second job, so the plan runs only once. The
-    written copy survives lost executors and cuts the lineage.
+    One job computes and writes the rows; later steps read the written files, so the plan runs
+    once however often the result is used, lost executors cannot take it with them, and the
+    lineage is cut. (A reliable RDD checkpoint would need a second job to write.)
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -77,6 +77,16 @@ class TableStore:
         """Values of ``key`` recorded in the metadata of committed runs (such as stream epochs)."""
         return [c["meta"][key] for c in self.commits() if key in c["meta"]]
 
+    def catalogue_rows(self, current: DataFrame) -> int:
+        """Rows of the current catalogue: recorded by the last load that wrote it, else counted
+        from ``current``."""
+        for c in reversed(self.commits()):
+            if "book_catalogue" in c["tables"]:
+                if "catalogue_rows" in c["meta"]:
+                    return int(c["meta"]["catalogue_rows"])
+                break
+        return current.count()
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """A table as committed. Tables other than the catalogue and dead letters are append
         tables: every committed run's rows, after the base rows. ``schema`` types an append
@@ -120,5 +130,6 @@ class TableStore:
         record = [(run, number, json.dumps(sorted(tables)), json.dumps(dict(meta or {}), default=str))]
         (self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_commits/{run}"))
-        self._commits = self._read_commits()
+        self._commits = self.commits() + [{"run": run, "number": number,
+                                           "tables": sorted(tables), "meta": dict(meta or {})}]
         return run

@@ -11,7 +11,11 @@ from shelfmark.session import checkpoint_dir
 from shelfmark.sources.store import TableStore
 
 
-def test_numbering_ignores_partitioning(spark):
+import pytest
+
+
+@pytest.mark.parametrize("single_task_rows", [0, 10_000])
+def test_numbering_ignores_partitioning(spark, single_task_rows):
     rows = [("f1" if i % 3 else "f2", (i * 7919) % 1000) for i in range(600)]
     df = spark.createDataFrame(rows, "g string, k long")
     want = {}
@@ -20,7 +24,8 @@ def test_numbering_ignores_partitioning(spark):
         for pos, k in enumerate(ks, 1):
             want.setdefault((g, k), set()).add(pos)
     for parts in (1, 5, 13):
-        got = number_rows(df.repartition(parts), ["k"], ["g"]).collect()
+        got = number_rows(df.repartition(parts), ["k"], ["g"],
+                          single_task_rows=single_task_rows).collect()
         seen = {}
         for r in got:
             seen.setdefault((r.g, r.k), set()).add(r.position)
