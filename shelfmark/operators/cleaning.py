@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import text as tx
+from shelfmark.session import small_side
 from shelfmark.schemas import RECORD_FIELDS, WIDTH_LIMITS
 
 RUN_COL = "source_file"
@@ -62,11 +63,12 @@ def impute_modes(df: DataFrame, run_cols: Sequence[str] = (RUN_COL,),
                  columns: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Fill NULLs of each column with its run's mode; every other value and column is kept.
 
-    The mode table has one row per run; the join lets AQE broadcast it when it is measured to be
-    small and otherwise shuffles both sides, splitting a run that holds a large share of the rows.
+    The mode table has one row per run. It is written once and measured: within the broadcast
+    bound it is broadcast, so the rows are never shuffled; beyond it both sides are shuffled and
+    AQE splits a run that holds a large share of the rows.
     """
     run_cols = list(run_cols)
-    modes = run_modes_wide(df, run_cols, columns)
+    modes = small_side(run_modes_wide(df, run_cols, columns))
     joined = df.join(modes, run_cols, "left")
     out = []
     for name in df.columns:

@@ -65,3 +65,13 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """Write a lookup table once so the planner knows its real size.
+
+    The read-back relation's statistics are its file size, so Spark's own size check
+    (``spark.sql.autoBroadcastJoinThreshold``) broadcasts it when small and keeps a shuffle join
+    otherwise; the big side of a join with a broadcast table is not shuffled at all.
+    """
+    return materialize(df)
