@@ -24,14 +24,17 @@ def run_time(now: datetime | None = None) -> Column:
 
 
 def new_dead_letters(rejected: DataFrame, errors: DataFrame, order_col: str,
-                     now: datetime | None = None) -> DataFrame:
+                     now: datetime | None = None, floor: int | None = None) -> DataFrame:
     """Dead-letter rows for ``rejected`` records, numbered above ``errors``' largest id in
     ``order_col`` order.
 
     ``rejected`` carries the record fields as submitted and ``reason``; an optional ``detail``
     column (the offending text or address) is appended to the message as ``<reason>: <detail>``.
+    ``floor`` is the highest id used before (kept when the table was cleared); new ids stay above
+    it too.
     """
-    base = errors.agg(F.coalesce(F.max("error_id"), F.lit(0)).alias("_base"))
+    base = errors.agg(F.greatest(F.coalesce(F.max("error_id"), F.lit(0)),
+                                 F.lit(floor or 0).cast("bigint")).alias("_base"))
     msg = F.col("reason")
     if "detail" in rejected.columns:
         msg = F.when(F.col("detail").isNotNull(), F.concat(msg, F.lit(": "), F.col("detail"))

@@ -94,9 +94,11 @@ def apply_load(store: TableStore, upsert: Upsert, order_col: str, now: datetime
     if counts["total"] == 0:
         return None
     errors = store.read("load_errors")
-    new_errors = new_dead_letters(rejected, errors, order_col, now)
+    floor = store.highest_error_id()
+    new_errors = new_dead_letters(rejected, errors, order_col, now, floor)
     # New dead-letter ids are dense above the largest id, so the last one follows by arithmetic.
-    base_error = errors.agg(F.max("error_id")).first()[0]
+    current = errors.agg(F.max("error_id")).first()[0]
+    base_error = max((v for v in (current, floor) if v is not None), default=None)
     last_error = (base_error or 0) + counts["rejected"] if counts["rejected"] else base_error
     total = store.catalogue_rows(upsert.target) + counts["inserted"]
     audit = audit_row(spark, store.read("load_audit"), counts, total, last_error, now, operator)
@@ -290,8 +292,7 @@ def audit_load(spark: SparkSession, data_dir: str, now: datetime | None = None,
     commits = store.commits()
     if not commits:
         return spark.createDataFrame([], read_table(spark, data_dir, "load_audit").schema)
-    return spark.read.schema(store.read("load_audit").schema).parquet(
-        store._path("load_audit", commits[-1]["run"]))
+    return store.read_run("load_audit", commits[-1]["run"])
 
 
 def last_error_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +350,9 @@ def retry_dead_letters_reference_policy(spark: SparkSession, data_dir: str) -> D
         "reason")
     if settled.rows.isEmpty():
         return failed
-    store.commit({"book_catalogue": settled.catalogue, "load_errors": errors.limit(0)})
+    highest = errors.agg(F.max("error_id")).first()[0]
+    store.commit({"book_catalogue": settled.catalogue, "load_errors": errors.limit(0)},
+                 meta={"max_error_id": highest})
     return failed
 
 

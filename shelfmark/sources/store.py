@@ -77,6 +77,18 @@ class TableStore:
         """Values of ``key`` recorded in the metadata of committed runs (such as stream epochs)."""
         return [c["meta"][key] for c in self.commits() if key in c["meta"]]
 
+    def read_run(self, table: str, run: str) -> DataFrame:
+        """The rows one committed run wrote to ``table`` (for an append table: its new rows)."""
+        schema = SNAPSHOT_TABLES.get(table) or APPEND_TABLES.get(table)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self._path(table, run))
+
+    def highest_error_id(self) -> int | None:
+        """The highest dead-letter id any committed run used, even if the rows were cleared."""
+        seen = [int(v) for key in ("max_error_id", "last_error_id")
+                for v in self.committed_meta(key) if v is not None]
+        return max(seen) if seen else None
+
     def catalogue_rows(self, current: DataFrame) -> int:
         """Rows of the current catalogue: recorded by the last load that wrote it, else counted
         from ``current``."""

@@ -65,3 +65,16 @@ def test_store_commits_tables_together(spark):
     store.commit({"book_catalogue": cat.limit(0)})
     assert store.read("book_catalogue").count() == 0
     assert len(TableStore(spark, store.root).commits()) == 2
+
+
+def test_ids_never_restart_after_clearing(spark, data_root):
+    from shelfmark.plans.feed import apply_load, base_store, plan_feed_load
+
+    sf_dir = f"{data_root}/sf0.001"
+    store = base_store(spark, sf_dir, "clear-then-load")
+    errors = store.read("load_errors")
+    highest = errors.agg(F.max("error_id")).first()[0]
+    store.commit({"load_errors": errors.limit(0)}, meta={"max_error_id": highest})
+    apply_load(store, plan_feed_load(spark, sf_dir), "seq")
+    new_ids = [r.error_id for r in store.read("load_errors").collect()]
+    assert new_ids and min(new_ids) > highest
