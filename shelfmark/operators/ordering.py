@@ -34,6 +34,7 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[s
     partitioning, and a lost executor does not force a new sort with different range bounds.
     """
     limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    df = materialize(df)  # computed once, then counted and numbered from the written copy
     if df.count() <= limit:
         w = Window.partitionBy(*group_cols).orderBy(*order_cols)
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
@@ -71,23 +72,25 @@ def assign_batches(df: DataFrame, order_cols: Sequence[str] = ("seq",),
 def running_count_before(df: DataFrame, order: Sequence[Column], group_cols: Sequence[str],
                          flag_col: str, name: str,
                          single_task_rows: int | None = None) -> DataFrame:
-    """Add ``name``: how many rows of the same group, earlier in ``order``, have ``flag_col`` set.
+    """Add ``name``: the sum of ``flag_col`` (a boolean counts as 1/0) over the rows of the same
+    group that come earlier in ``order``.
 
     Same scheme as ``number_rows``: range partitioning spreads a large group over many
     partitions, a window per (partition, group) counts locally, and per-partition totals (a small
     table) give each partition its offset. Small inputs (a checked count) use one window.
     """
     limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    df = materialize(df)
     if df.count() <= limit:
         w = (Window.partitionBy(*group_cols).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, -1))
-        return df.withColumn(name, F.coalesce(F.sum(F.col(flag_col).cast("int")).over(w),
+        return df.withColumn(name, F.coalesce(F.sum(F.col(flag_col).cast("bigint")).over(w),
                                               F.lit(0)).cast("bigint"))
     keys = [*[F.col(c) for c in group_cols], *order]
     ordered = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
                           .withColumn("_pid", F.spark_partition_id())
                           .withColumn("_mid", F.monotonically_increasing_id())
-                          .withColumn("_w", F.col(flag_col).cast("int")))
+                          .withColumn("_w", F.col(flag_col).cast("bigint")))
     local = (Window.partitionBy("_pid", *group_cols).orderBy("_mid")
              .rowsBetween(Window.unboundedPreceding, -1))
     counted = ordered.withColumn("_local", F.coalesce(F.sum("_w").over(local), F.lit(0)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import text as tx
@@ -24,6 +24,7 @@ from shelfmark.operators.dead_letters import (append_dead_letters, clear_summary
                                               replayable)
 from shelfmark.operators.merge import VALUE_COLS, Upsert, with_load_order
 from shelfmark.operators.ordering import assign_batches as _assign_batches
+from shelfmark.operators.ordering import number_rows
 from shelfmark.schemas import RECORD_FIELDS, WIDTH_LIMITS
 from shelfmark.session import materialize, new_work_dir
 from shelfmark.sources import jdbc
@@ -449,8 +450,9 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price changes of each key from one file to the next, as stored by the load.
 
-    Rows are first reduced to one per (key, file); the window then runs over a key's files only,
-    so a key present in every row is still a short window partition.
+    Rows are first reduced to one per (key, file); a key's files are then numbered in order and
+    each is paired with the one before by an equi-join, so a key present in every file needs no
+    window over all its files.
     """
     v, ok = validated_feed(spark, data_dir), _accepted()
     per_file = (v.groupBy("ups", RUN).agg(
@@ -458,10 +460,11 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when(ok, F.col("seq"))).alias("_first"),
         F.count_if(ok).alias("_n"))
         .where(F.col("_n") > 0))
-    w = Window.partitionBy("ups").orderBy("_first")
-    prev = per_file.withColumn("old_price", F.lag("new_price").over(w)) \
-        .withColumn("_k", F.row_number().over(w))
-    return (prev.where((F.col("_k") > 1) & ~F.col("old_price").eqNullSafe(F.col("new_price")))
+    numbered = number_rows(per_file, ["_first"], ["ups"], "_k")
+    before = numbered.select(F.col("ups").alias("_pups"), (F.col("_k") + 1).alias("_pk"),
+                             F.col("new_price").alias("old_price"))
+    paired = numbered.join(before, (F.col("ups") == F.col("_pups")) & (F.col("_k") == F.col("_pk")))
+    return (paired.where(~F.col("old_price").eqNullSafe(F.col("new_price")))
             .select("ups", RUN, "old_price", "new_price"))
 
 

@@ -462,3 +462,32 @@ ok AS (
   SELECT *, row_number() OVER (PARTITION BY crawl_id ORDER BY page_num) AS rn
   FROM best WHERE status = 200)
 SELECT crawl_id, page_num, fetch_id FROM ok WHERE rn = page_num"""
+
+# Every stored failure replayed by the original rules, in error_id order: the rows rejected again.
+RETRY_DEAD_LETTERS_REFERENCE_POLICY_SQL = f"""
+WITH replay AS (
+  SELECT error_id, nullif(title, '') AS title, nullif(genre, '') AS genre,
+    nullif(ratings, '') AS submitted, price, nullif(ups, '') AS ups
+  FROM load_errors),
+pre AS (
+  SELECT *, coalesce(
+      CASE WHEN strlen(title) > 4000 OR strlen(genre) > 75 OR strlen(submitted) > 15
+                OR strlen(ups) > 50 THEN 'value_too_large' END,
+      CASE WHEN ups IS NULL THEN 'key_null' END) AS pre
+  FROM replay),
+first_insert AS (
+  SELECT ups, min(error_id) AS first_id FROM pre
+  WHERE pre IS NULL AND ({_RATING_REFERENCE.format(c="submitted")}) <> '6'
+    AND (price IS NULL OR price > 0)
+  GROUP BY ups),
+judged AS (
+  SELECT p.*, CASE WHEN c.ups IS NOT NULL OR (f.first_id IS NOT NULL AND p.error_id > f.first_id)
+                   THEN submitted ELSE {_RATING_REFERENCE.format(c="submitted")} END AS stored
+  FROM pre p LEFT JOIN first_insert f ON p.ups = f.ups LEFT JOIN book_catalogue c ON p.ups = c.ups)
+SELECT error_id, title, genre, submitted AS ratings, price, ups, reason FROM (
+  SELECT *, coalesce(pre,
+      CASE WHEN stored IS NOT NULL AND stored NOT IN ('0','1','2','3','4','5','7','8','9')
+           THEN 'rating_domain' END,
+      CASE WHEN price IS NOT NULL AND price <= 0 THEN 'price_not_positive' END) AS reason
+  FROM judged)
+WHERE reason IS NOT NULL"""

@@ -108,15 +108,14 @@ class TableStore:
         if table not in SNAPSHOT_TABLES:
             if schema is None:
                 raise ValueError(f"table {table!r} needs a schema")
+            # All committed runs as one multi-path relation, after the base rows.
             parts = [self._typed(self.base[table], schema)] if table in self.base else []
-            parts += [self.spark.read.schema(schema).parquet(self._path(table, c["run"]))
-                      for c in commits]
+            if commits:
+                paths = [self._path(table, c["run"]) for c in commits]
+                parts.append(self.spark.read.schema(schema).parquet(*paths))
             if not parts:
                 return self.spark.createDataFrame([], schema)
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            return out
+            return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         if commits:
             return self.spark.read.schema(schema).parquet(self._path(table, commits[-1]["run"]))
         if table in self.base:
