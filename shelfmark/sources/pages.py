@@ -19,13 +19,21 @@ built-in expressions, aggregations and equi-joins.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.functions import html as H
 
+# The page reader travels with the tasks (pickled by value), so executors need no installed copy
+# of this package.
+cloudpickle.register_pickle_by_value(H)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINK_POS_BITS = 20  # seq = page_num * 2^20 + link position
 BOOK_FIELD_TYPE = T.StructType([T.StructField(n, T.StringType()) for n in
                                 ("title", "genre", "rating", "price", "upc")])
