@@ -81,17 +81,24 @@ class Upsert:
     records: DataFrame
     target: DataFrame
     policy: str = "fixed"
+    records_written: bool = False  # records already read from a written copy
 
     def __post_init__(self) -> None:
         if self.policy not in POLICIES:
             raise ValueError(f"unknown policy {self.policy!r}; use one of {POLICIES}")
 
     def settled(self) -> "Upsert":
-        """The same upsert with its per-row verdicts checkpointed.
+        """The same upsert with its inputs written once.
 
         Catalogue, rejects and counts are then all derived from one evaluation of the input,
-        instead of re-reading and re-cleaning it for each output.
+        instead of re-reading and re-cleaning it for each output. Under the fixed policy a
+        verdict depends on its row alone, so the records suffice; under the reference policy the
+        per-row verdicts (which need each key's history) are written.
         """
+        if self.policy == "fixed":
+            if self.records_written:
+                return self
+            return Upsert(materialize(self.records), self.target, self.policy, True)
         rows = materialize(self.rows)
         done = Upsert(self.records, self.target, self.policy)
         done.__dict__["rows"] = rows
@@ -153,8 +160,20 @@ class Upsert:
         return (judged.withColumn("outcome", outcome)
                 .drop("_pre", "_fkey", "_first", "_existed", "_is_update"))
 
+    def _fixed_verdicts(self) -> DataFrame:
+        """Records with the fixed-policy reason and stored rating; no other row is needed."""
+        reason = F.coalesce(_pre_reason(),
+                            F.when(~tx.price_positive("price"), F.lit("price_not_positive")))
+        return (self.records.withColumn("submitted_ratings", F.col("ratings"))
+                .withColumn("reason", reason)
+                .withColumn("ratings", tx.map_rating_fixed("submitted_ratings")))
+
     @cached_property
     def rejected(self) -> DataFrame:
+        """Rejected records with their reason and the rating as submitted."""
+        if self.policy == "fixed" and "rows" not in self.__dict__:
+            return (self._fixed_verdicts().where(F.col("reason").isNotNull())
+                    .withColumn("outcome", F.lit("reject")))
         return self.rows.where(F.col("outcome") == "reject")
 
     # -- per-key results --------------------------------------------------------------------------
@@ -218,7 +237,20 @@ class Upsert:
     # -- counts -----------------------------------------------------------------------------------
 
     def counts(self) -> dict[str, int]:
-        """Inserted, updated and rejected rows and total input rows (one Spark job)."""
+        """Inserted, updated and rejected rows and total input rows.
+
+        Under the fixed policy these follow from aggregates: inserts are the accepted keys new to
+        the catalogue, updates the other accepted rows. No row is joined to its key's facts.
+        """
+        if self.policy == "fixed" and "rows" not in self.__dict__:
+            verdicts = self._fixed_verdicts()
+            row = verdicts.agg(F.count(F.lit(1)).alias("total"),
+                               F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
+            inserted = (self.winners.join(self._target_keys, F.col("ups") == F.col("_tkey"),
+                                          "left_anti").count())
+            total, rejected = int(row["total"]), int(row["rejected"])
+            return {"total": total, "inserted": inserted, "rejected": rejected,
+                    "updated": total - rejected - inserted}
         row = (self.rows.agg(
             F.count(F.lit(1)).alias("total"),
             F.count_if(F.col("outcome") == "insert").alias("inserted"),

@@ -59,7 +59,8 @@ def plan_feed_load(spark: SparkSession, data_dir: str, policy: str = "fixed") ->
     shuffle, regular expressions) between the two branches of a plan.
     """
     records = materialize(with_load_order(conformed_feed(spark, data_dir), ["seq"]))
-    return Upsert(records, read_table(spark, data_dir, "book_catalogue"), policy)
+    return Upsert(records, read_table(spark, data_dir, "book_catalogue"), policy,
+                  records_written=True)
 
 
 def base_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
@@ -81,11 +82,11 @@ def apply_load(store: TableStore, upsert: Upsert, order_col: str, now: datetime
     """
     spark = store.spark
     settled = upsert.settled()
-    rows = settled.rows
     counts = settled.counts()
-    rejected = rows.where(F.col("outcome") == "reject").select(
+    rejects = settled.rejected
+    rejected = rejects.select(
         order_col, "title", "genre", F.col("submitted_ratings").alias("ratings"), "price", "ups",
-        "reason", *(["detail"] if "detail" in rows.columns else []))
+        "reason", *(["detail"] if "detail" in rejects.columns else []))
     if extra_rejects is not None:
         extra = materialize(extra_rejects)
         n_extra = extra.count()
@@ -321,10 +322,9 @@ def retry_dead_letters(spark: SparkSession, data_dir: str, now: datetime | None
     upsert = Upsert(with_load_order(_replay_records(replay), ["error_id"]),
                     read_table(spark, data_dir, "book_catalogue"), "fixed")
     settled = upsert.settled()
-    rows = settled.rows
     counts = settled.counts()
     kept = errors.where(~replayable(errors))
-    failed = rows.where(F.col("outcome") == "reject").select(
+    failed = settled.rejected.select(
         "error_id", "title", "genre", F.col("submitted_ratings").alias("ratings"), "price", "ups",
         F.col("reason").alias("error_message"), "error_date")
     new_errors = append_dead_letters(kept, failed)
