@@ -520,8 +520,6 @@ def write_catalogue_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("book_catalogue")
 
 
-
-
 def publish_catalogue_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
                            properties: dict[str, str] | None = None) -> DataFrame:
     """Publish the loaded catalogue to a relational table in batches of 100 and read it back.
