@@ -1,8 +1,8 @@
 """Column expressions that clean scraped book fields.
 
 All of them are built-in Spark expressions, so they run inside whole-stage code generation. The
-character classes reproduce Python's ``re`` semantics for ``str`` patterns, which the original
-cleaning step used: Java's ``\\s`` and ``\\d`` are narrower, so they are spelled out here.
+character classes reproduce Python's ``re`` semantics for ``str`` patterns, which the cleaning
+rules are defined by: Java's ``\\s`` and ``\\d`` are narrower, so they are spelled out here.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ PRICE_DROP_PATTERN = r"[^\p{Nd}.]"
 RATING_WORDS = ("Zero", "One", "Two", "Three", "Four", "Five", "Six", "Seven")
 UNKNOWN_RATING = "8"
 
-# Stored rating codes under the fixed policy ('0' to '9') and under the original table rule,
+# Stored rating codes under the fixed policy ('0' to '9') and under the legacy table rule,
 # which leaves out '6'.
 RATING_CODES_FIXED = tuple("0123456789")
 RATING_CODES_REFERENCE = ("0", "1", "2", "3", "4", "5", "7", "8", "9")
@@ -121,7 +121,7 @@ def map_rating_fixed(c: Column | str) -> Column:
 
 
 def map_rating_reference(c: Column | str) -> Column:
-    """The original insert trigger: rating words become '0' to '7', anything else '8'."""
+    """The legacy insert rule: rating words become '0' to '7', anything else '8'."""
     return _word_to_code(_col(c)).otherwise(F.lit(UNKNOWN_RATING))
 
 

@@ -1,8 +1,8 @@
 """The keyed upsert of load records into the catalogue, as one set-based plan.
 
-The original loader merged row by row in load order: a matched key is overwritten (NULLs too), an
+A load merges as if row by row, in load order: a matched key is overwritten (NULLs too), an
 unmatched key is inserted with a new identity, and a failing row is set aside without stopping the
-others. Row order decides which row of a key wins, and, under the original rating rules, whether a
+others. Row order decides which row of a key wins, and, under the legacy rating rules, whether a
 row takes the insert or the update path. Both reduce to per-key facts in load order:
 
 * ``first`` - the first row of a key that is accepted as an insert (for a key new to the catalogue);
@@ -15,7 +15,7 @@ skewed, and it becomes a broadcast join whenever the key table is measured to be
 
 Policies:
     ``fixed``      ratings are converted on both paths; '0' to '9' are allowed.
-    ``reference``  the original rules: only inserts convert rating words, and '6' is not allowed,
+    ``reference``  the legacy rules: only inserts convert rating words, and '6' is not allowed,
                    so 'Six' fails on insert and every rating word fails on update.
 """
 

@@ -122,7 +122,7 @@ def run_feed_load(spark: SparkSession, data_dir: str, policy: str = "fixed",
 # -- registered jobs: checks and cleaning steps ---------------------------------------------------
 
 def check_rating_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored ratings tested against the fixed and the original allowed codes."""
+    """Stored ratings tested against the fixed and the legacy allowed codes."""
     return quality.check_rating_domain(read_table(spark, data_dir, "book_catalogue"))
 
 
@@ -232,7 +232,7 @@ def feed_to_catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_catalogue_load_reference_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole feed under the original rating rules; the catalogue as written."""
+    """Load the whole feed under the legacy rating rules; the catalogue as written."""
     return run_feed_load(spark, data_dir, "reference").read("book_catalogue")
 
 
@@ -298,7 +298,7 @@ def audit_load(spark: SparkSession, data_dir: str, now: datetime | None = None,
 
 
 def last_error_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Original-procedure relabelling: constraint failures in a batch get its last reason."""
+    """Legacy relabelling of rejects: constraint failures in a batch of 100 get its last reason."""
     upsert = plan_feed_load(spark, data_dir, "reference")
     rows = upsert.rows
     batches = _assign_batches(rows.select(RUN, "seq", "_rid", "reason", "outcome"),
@@ -339,7 +339,7 @@ def retry_dead_letters(spark: SparkSession, data_dir: str, now: datetime | None
 
 
 def retry_dead_letters_reference_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every stored failure by the original rules; return rows failing again and empty
+    """Replay every stored failure by the legacy rules; return rows failing again and empty
     the dead-letter table."""
     errors = read_table(spark, data_dir, "load_errors")
     store = base_store(spark, data_dir, "retry-reference")

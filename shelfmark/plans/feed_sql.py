@@ -142,7 +142,7 @@ final_catalogue AS (
   SELECT store_id, title, genre, ratings, price, ups FROM new_keys
 )"""
 
-# Original rating rules: the insert path converts words, the update path keeps them.
+# Legacy rating rules: the insert path converts words, the update path keeps them.
 REFERENCE_OUTCOMES = f"""ref_pre AS (
   SELECT seq, _rid, source_file, title, genre, submitted, price, ups,
     coalesce(CASE WHEN reason IN ('price_unparseable', 'value_too_large') THEN reason END,
@@ -463,7 +463,7 @@ ok AS (
   FROM best WHERE status = 200)
 SELECT crawl_id, page_num, fetch_id FROM ok WHERE rn = page_num"""
 
-# Every stored failure replayed by the original rules, in error_id order: the rows rejected again.
+# Every stored failure replayed by the legacy rules, in error_id order: the rows rejected again.
 RETRY_DEAD_LETTERS_REFERENCE_POLICY_SQL = f"""
 WITH replay AS (
   SELECT error_id, nullif(title, '') AS title, nullif(genre, '') AS genre,

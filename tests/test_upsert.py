@@ -1,4 +1,4 @@
-"""The keyed upsert against a row-by-row model of the original merge procedure."""
+"""The keyed upsert against a row-by-row model of the merge."""
 
 from decimal import Decimal
 
@@ -26,7 +26,7 @@ def reference_code(r):
 
 
 def model(catalogue, rows, policy):
-    """Apply rows one by one in seq order, as the original procedure did."""
+    """Apply rows one by one in seq order."""
     cat = {c[5]: list(c) for c in catalogue}
     next_id = max([c[0] for c in catalogue], default=0) + 1
     outcomes = []
