@@ -68,3 +68,25 @@ def test_rerun_after_failed_write_gives_same_tables(spark, data_root):
         a = sorted(tuple(r) for r in clean.read(table).drop(*drop).collect())
         b = sorted(tuple(r) for r in retry.read(table).drop(*drop).collect())
         assert a == b, table
+
+
+def test_audit_row_laws(spark, data_root):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from shelfmark.plans import feed
+    from shelfmark.sources.tables import read_table
+
+    sf_dir = f"{data_root}/sf0.001"
+    now = datetime(2025, 6, 1, 12, 30, 45, 999)
+    row = feed.audit_load(spark, sf_dir, now=now, operator="loader").first()
+    feed_rows = read_table(spark, sf_dir, "book_feed").count()
+    catalogue_rows = read_table(spark, sf_dir, "book_catalogue").count()
+    max_log = read_table(spark, sf_dir, "load_audit").agg(F.max("log_id")).first()[0]
+    max_error = read_table(spark, sf_dir, "load_errors").agg(F.max("error_id")).first()[0]
+    assert row.rows_inserted + row.rows_updated + row.rows_rejected == feed_rows
+    assert row.total_rows == catalogue_rows + row.rows_inserted
+    assert row.log_id > max_log
+    assert row.insert_time == datetime(2025, 6, 1, 12, 30, 45) and row.operator == "loader"
+    assert row.last_error_id == max_error + row.rows_rejected
