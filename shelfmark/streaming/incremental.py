@@ -18,7 +18,7 @@ streaming plan cannot express, hence ``foreachBatch`` rather than streaming stat
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,25 +108,34 @@ def start_crawl_load(spark: SparkSession, landing_dir: str, crawls: DataFrame, s
     def take_batch(batch: DataFrame, epoch: int) -> None:
         if epoch in store.committed_meta("epoch"):
             return
-        store.commit({"fetch_log": batch}, meta={"epoch": epoch})
+        fetches = materialize(batch)
+        progress = fetches.groupBy("crawl_id").agg(F.max("fetched_at").alias("last_fetched"))
+        newest = fetches.agg(F.max("fetched_at")).first()[0]
+        store.commit({"fetch_log": fetches, "crawl_progress": progress},
+                     meta={"epoch": epoch, "horizon": newest.isoformat() if newest else None})
         _load_ready(store, crawls, idle_gap, policy)
 
     return _run(file_stream(spark, landing_dir, PAGE_FETCHES), take_batch, checkpoint, wait)
 
 
 LOADED_CRAWLS = T.StructType([T.StructField("crawl_id", T.LongType())])
+CRAWL_PROGRESS = T.StructType([T.StructField("crawl_id", T.LongType()),
+                               T.StructField("last_fetched", T.TimestampNTZType())])
 
 
 def _load_ready(store: TableStore, crawls: DataFrame, idle_gap: timedelta | None,
                 policy: str) -> None:
+    """Load the crawls whose pages stopped arriving. Each batch reads the small per-batch
+    progress table (one row per crawl and batch), and the fetch log only for ready crawls."""
     log = store.read("fetch_log", PAGE_FETCHES)
     loaded = store.read("loaded_crawls", LOADED_CRAWLS)
-    last = log.groupBy("crawl_id").agg(F.max("fetched_at").alias("_last"))
+    last = (store.read("crawl_progress", CRAWL_PROGRESS).groupBy("crawl_id")
+            .agg(F.max("last_fetched").alias("_last")))
     if idle_gap is not None:
-        horizon = log.agg(F.max("fetched_at")).first()[0]
-        if horizon is None:
+        horizons = [datetime.fromisoformat(h) for h in store.committed_meta("horizon") if h]
+        if not horizons:
             return
-        last = last.where(F.col("_last") < F.lit(horizon - idle_gap))
+        last = last.where(F.col("_last") < F.lit(max(horizons) - idle_gap).cast("timestamp_ntz"))
     ready = materialize(last.join(loaded, "crawl_id", "left_anti").select("crawl_id"))
     if ready.isEmpty():
         return
