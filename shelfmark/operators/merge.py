@@ -117,9 +117,7 @@ class Upsert:
         ('insert', 'update' or 'reject') and ``submitted_ratings`` (the rating as submitted)."""
         recs = self.records.withColumn("submitted_ratings", F.col("ratings"))
         if self.policy == "fixed":
-            judged = recs.withColumn("reason", F.coalesce(
-                _pre_reason(), F.when(~tx.price_positive("price"), F.lit("price_not_positive"))))
-            judged = judged.withColumn("ratings", tx.map_rating_fixed("submitted_ratings"))
+            judged = self._fixed_verdicts()
             # Conditional aggregation instead of filter-then-aggregate: a filter on the verdict
             # would be pushed under the cleaning projection and re-evaluate it inline.
             first = (judged.groupBy("ups")
@@ -183,10 +181,7 @@ class Upsert:
         """Rows to summarise per key, and the condition that a row is accepted."""
         if self.policy == "fixed":
             # Acceptance depends on the row alone under the fixed policy: no join needed.
-            reason = F.coalesce(_pre_reason(),
-                                F.when(~tx.price_positive("price"), F.lit("price_not_positive")))
-            rows = self.records.withColumn("ratings", tx.map_rating_fixed("ratings"))
-            return rows, reason.isNull()
+            return self._fixed_verdicts(), F.col("reason").isNull()
         return self.rows, F.col("reason").isNull()
 
     @cached_property
