@@ -44,3 +44,29 @@ def check_widths(clean: DataFrame) -> DataFrame:
     found = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return (clean.select("seq", F.explode(found).alias("v"))
             .select("seq", "v.column_name", "v.byte_length"))
+
+
+def rule_violations(catalogue: DataFrame) -> DataFrame:
+    """(rule, rows): how many catalogue rows break each storage rule. One pass for the row rules
+    and one grouped count for repeated keys."""
+    title, genre = tx.byte_length("title"), tx.byte_length("genre")
+    ratings, ups = tx.byte_length("ratings"), tx.byte_length("ups")
+    rules = {
+        "rating_fixed": ~tx.rating_in_domain("ratings", "fixed"),
+        "rating_reference": ~tx.rating_in_domain("ratings", "reference"),
+        "price_not_positive": ~tx.price_positive("price"),
+        "title_width": title > WIDTH_LIMITS["title"],
+        "genre_width": genre > WIDTH_LIMITS["genre"],
+        "ratings_width": ratings > WIDTH_LIMITS["ratings"],
+        "ups_width": ups > WIDTH_LIMITS["ups"],
+        "key_null": F.col("ups").isNull(),
+    }
+    counts = catalogue.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
+                             for name, cond in rules.items()])
+    per_rule = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("rule"), F.col(name).alias("rows")) for name in rules])))
+    repeated = (catalogue.where(F.col("ups").isNotNull()).groupBy("ups")
+                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"))
+                .select(F.lit("key_repeated").alias("rule"), "rows"))
+    return per_rule.unionByName(repeated)

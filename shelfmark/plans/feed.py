@@ -553,3 +553,19 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     overtaken = count_overtaking(files, RUN, "arrived_at", "started_at")
     return (files.join(overtaken, RUN).where(F.col("n") > 0)
             .select(RUN, "crawl_id", "arrived_at", F.col("n").alias("overtaken_by")))
+
+
+def retry_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a retry of the dead-letter table would do, without writing anything: per replayable
+    stored failure, whether it would insert, update or fail again (and why)."""
+    errors = read_table(spark, data_dir, "load_errors")
+    replay = errors.where(replayable(errors))
+    upsert = Upsert(with_load_order(_replay_records(replay), ["error_id"]),
+                    read_table(spark, data_dir, "book_catalogue"), "fixed")
+    return upsert.rows.select("error_id", "ups", "outcome", "reason")
+
+
+def catalogue_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the stored catalogue that break each storage rule, one row per rule (zeros
+    included): rating codes under both policies, positive price, text widths, and the key."""
+    return quality.rule_violations(read_table(spark, data_dir, "book_catalogue"))

@@ -491,3 +491,17 @@ SELECT error_id, title, genre, submitted AS ratings, price, ups, reason FROM (
       CASE WHEN price IS NOT NULL AND price <= 0 THEN 'price_not_positive' END) AS reason
   FROM judged)
 WHERE reason IS NOT NULL"""
+
+CATALOGUE_RULE_VIOLATIONS_SQL = """
+SELECT 'rating_fixed' AS rule, count(*) FILTER (WHERE ratings IS NOT NULL
+    AND ratings NOT IN ('0','1','2','3','4','5','6','7','8','9')) AS rows FROM book_catalogue
+UNION ALL SELECT 'rating_reference', count(*) FILTER (WHERE ratings IS NOT NULL
+    AND ratings NOT IN ('0','1','2','3','4','5','7','8','9')) FROM book_catalogue
+UNION ALL SELECT 'price_not_positive', count(*) FILTER (WHERE price <= 0) FROM book_catalogue
+UNION ALL SELECT 'title_width', count(*) FILTER (WHERE strlen(title) > 4000) FROM book_catalogue
+UNION ALL SELECT 'genre_width', count(*) FILTER (WHERE strlen(genre) > 75) FROM book_catalogue
+UNION ALL SELECT 'ratings_width', count(*) FILTER (WHERE strlen(ratings) > 15) FROM book_catalogue
+UNION ALL SELECT 'ups_width', count(*) FILTER (WHERE strlen(ups) > 50) FROM book_catalogue
+UNION ALL SELECT 'key_null', count(*) FILTER (WHERE ups IS NULL) FROM book_catalogue
+UNION ALL SELECT 'key_repeated', coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM book_catalogue WHERE ups IS NOT NULL GROUP BY ups HAVING count(*) > 1)"""

@@ -90,3 +90,21 @@ def test_audit_row_laws(spark, data_root):
     assert row.log_id > max_log
     assert row.insert_time == datetime(2025, 6, 1, 12, 30, 45) and row.operator == "loader"
     assert row.last_error_id == max_error + row.rows_rejected
+
+
+def test_retry_preview_matches_retry(spark, data_root):
+    """The dry run names exactly the rows a real retry keeps, with the same reasons."""
+    from pyspark.sql import functions as F
+
+    from shelfmark.plans import feed
+    from shelfmark.sources.tables import read_table
+
+    sf_dir = f"{data_root}/sf0.001"
+    preview = feed.retry_preview(spark, sf_dir)
+    failing = {(r.error_id, r.reason) for r in preview.where(F.col("outcome") == "reject").collect()}
+    replayed = {r.error_id for r in preview.collect()}
+    after = feed.retry_dead_letters(spark, sf_dir)
+    kept = {(r.error_id, r.error_message) for r in after.collect() if r.error_id in replayed}
+    assert kept == failing
+    stored = read_table(spark, sf_dir, "load_errors").count()
+    assert after.count() == stored - (len(replayed) - len(failing))
