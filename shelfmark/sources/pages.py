@@ -5,8 +5,7 @@ the first failure, followed every ``h3 > a`` link to a detail page and read five
 Here the fetch log is a table, and the same walk is a set of joins:
 
 1. ``listing_pages``  - per crawl and N, the listing fetch with the largest id;
-2. ``used_listings``  - the prefix N = 1..K of successful pages (a partitioned window over the
-                        listing rows of one crawl, which are few);
+2. ``used_listings``  - the prefix N = 1..K of successful pages (anti-join and minimum);
 3. ``listing_links``  - links read from each used page (Arrow-batched Python), one row per link;
 4. ``detail_lookup``  - per link, the detail fetch of the same crawl and address;
 5. ``parsed_pages``   - the five fields of every successfully fetched page, parsed once;
@@ -23,7 +22,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,11 +74,22 @@ def listing_pages(fetches: DataFrame, crawls: DataFrame) -> DataFrame:
 
 def used_listings(listings: DataFrame) -> DataFrame:
     """Pages 1..K of each crawl, K + 1 being its first absent or failed listing:
-    (crawl_id, page_num, fetch_id). Among the successful pages in page order, page N is used
-    exactly when it is the N-th, i.e. when no page before it is missing."""
-    ok = listings.where(F.col("status") == 200)
-    rank = F.row_number().over(Window.partitionBy("crawl_id").orderBy("page_num"))
-    return (ok.withColumn("_rank", rank).where(F.col("_rank") == F.col("page_num"))
+    (crawl_id, page_num, fetch_id).
+
+    The first unused page is the smallest N that is not a successful page while N = 1 or page
+    N - 1 is successful: an anti-join of successful pages shifted by one against successful
+    pages, then a minimum per crawl. Equi-joins and aggregations only, so a crawl with very many
+    listing pages is not sorted in one task.
+    """
+    ok = listings.where(F.col("status") == 200).select("crawl_id", "page_num", "fetch_id")
+    ok_pages = ok.select("crawl_id", "page_num")
+    after_ok = ok.select("crawl_id", (F.col("page_num") + 1).alias("page_num"))
+    crawl_ids = listings.select("crawl_id").distinct()
+    candidates = (after_ok.unionByName(crawl_ids.withColumn("page_num", F.lit(1)))
+                  .join(ok_pages, ["crawl_id", "page_num"], "left_anti"))
+    stops = candidates.groupBy("crawl_id").agg(F.min("page_num").alias("_stop"))
+    return (ok.join(stops, "crawl_id")
+            .where(F.col("page_num") < F.col("_stop"))
             .select("crawl_id", "page_num", "fetch_id"))
 
 

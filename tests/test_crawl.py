@@ -121,3 +121,18 @@ def test_one_load_equals_crawl_by_crawl(spark, data_root):
     assert rows(at_once, "book_catalogue") == rows(stepwise, "book_catalogue")
     assert rows(at_once, "load_errors", ["error_date"]) == rows(stepwise, "load_errors", ["error_date"])
     assert rows(at_once, "load_audit", ["insert_time"]) == rows(stepwise, "load_audit", ["insert_time"])
+
+
+def test_listing_scan_gaps_and_odd_addresses(spark):
+    fetches = [
+        (1, f"{BASE}catalogue/page-1.html", 200, ""), (1, f"{BASE}catalogue/page-2.html", 200, ""),
+        (1, f"{BASE}catalogue/page-3.html", 200, ""), (1, f"{BASE}catalogue/page-5.html", 200, ""),
+        (1, f"{BASE}catalogue/page-04.html", 200, ""),   # leading zero: not a listing address
+        (2, f"{BASE}catalogue/page-2.html", 200, ""),    # no page 1: nothing used
+        (3, f"{BASE}catalogue/page-1.html", 200, ""), (3, f"{BASE}catalogue/page-2.html", 200, ""),
+        (3, f"{BASE}catalogue/page-2.html", 500, ""),    # the latest try of page 2 failed
+        (3, f"{BASE}catalogue/page-3.html", 200, ""),
+    ]
+    f, c = frames(spark, fetches, [1, 2, 3])
+    used = sorted((r.crawl_id, r.page_num) for r in P.used_listings(P.listing_pages(f, c)).collect())
+    assert used == [(1, 1), (1, 2), (1, 3), (3, 1)]
