@@ -9,9 +9,12 @@ row takes the insert or the update path. Both reduce to per-key facts in load or
 * ``last``  - the last accepted row of a key, whose values end up stored.
 
 Both are partial aggregations (``min``/``max_by`` over a unique order struct), so a key that holds a
-large share of all rows is combined map-side instead of landing whole in one task. Per-row verdicts
-need the key facts joined back to the rows; that sort-merge join is split by AQE when one key is
-skewed, and it becomes a broadcast join whenever the key table is measured to be small.
+large share of all rows is combined map-side instead of landing whole in one task. Under the fixed
+policy a row's verdict depends on the row alone, so the catalogue, the rejects and the counts need
+no row-to-key join at all; only per-row outcomes (and the legacy policy, whose verdicts depend on a
+key's history) join each row to its key's facts. That sort-merge join is split by AQE when one key
+is skewed, rows without a key are spread instead of hashed to one partition, and the key table is
+broadcast only when Spark measures it below its broadcast threshold.
 
 Policies:
     ``fixed``      ratings are converted on both paths; '0' to '9' are allowed.
