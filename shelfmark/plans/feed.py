@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import text as tx
@@ -426,7 +426,7 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("_acc", F.lit(0)).cast("bigint").alias("accepted_in_file"))
 
 
-def _accepted() -> "F.Column":
+def _accepted() -> Column:
     """The verdict as a condition for conditional aggregates. Aggregating with it, rather than
     filtering first, keeps Catalyst from pushing the filter under the cleaning projection, where
     it would evaluate the cleaning expressions a second time."""
