@@ -104,10 +104,12 @@ def apply_load(store: TableStore, upsert: Upsert, order_col: str, now: datetime
     last_error = (base_error or 0) + counts["rejected"] if counts["rejected"] else base_error
     total = store.catalogue_rows(upsert.target) + counts["inserted"]
     audit = audit_row(spark, store.read("load_audit"), counts, total, last_error, now, operator)
+    # New dead letters are appended; the stored ones are not rewritten.
     store.commit({"book_catalogue": settled.catalogue,
-                  "load_errors": append_dead_letters(errors, new_errors),
+                  "load_errors": new_errors,
                   "load_audit": audit},
-                 meta={**counts, **(meta or {}), "catalogue_rows": total})
+                 meta={**counts, **(meta or {}), "catalogue_rows": total},
+                 appends=("load_errors",))
     return counts
 
 

@@ -5,7 +5,8 @@ read. Each load therefore writes every changed table to a new folder ``<root>/<t
 and then records the run in the commit log ``<root>/_commits/<run>/`` (a one-row JSON dataset,
 itself written atomically by Spark's committer). Readers only see committed runs:
 
-* snapshot tables (catalogue, dead letters): the newest committed run that wrote the table;
+* snapshot tables (catalogue, dead letters): the newest committed run that wrote the table in
+  full, plus rows later runs appended to it;
 * append tables (audit log): every committed run's rows, after the base table.
 
 A load that fails before its commit leaves an orphan folder that no reader sees; running it again
@@ -65,7 +66,8 @@ class TableStore:
                 return []
             raise
         out = [{"run": r.run, "number": r.number, "tables": json.loads(r.tables),
-                "meta": json.loads(r.meta or "{}")} for r in rows]
+                "meta": json.loads(r.meta or "{}"),
+                "appends": json.loads(r.meta or "{}").get("_appends", [])} for r in rows]
         return sorted(out, key=lambda c: c["number"])
 
     def _path(self, table: str, run: str) -> str:
@@ -116,11 +118,19 @@ class TableStore:
             if not parts:
                 return self.spark.createDataFrame([], schema)
             return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        if commits:
-            return self.spark.read.schema(schema).parquet(self._path(table, commits[-1]["run"]))
-        if table in self.base:
-            return self._typed(self.base[table], schema)
-        return self.spark.createDataFrame([], schema)
+        # Snapshot tables: the last full write, then the rows appended by later runs.
+        full = [i for i, c in enumerate(commits) if table not in c["appends"]]
+        start = full[-1] if full else -1
+        if start >= 0:
+            snapshot = self.spark.read.schema(schema).parquet(self._path(table, commits[start]["run"]))
+        elif table in self.base:
+            snapshot = self._typed(self.base[table], schema)
+        else:
+            snapshot = self.spark.createDataFrame([], schema)
+        later = [self._path(table, c["run"]) for c in commits[start + 1:]]
+        if not later:
+            return snapshot
+        return snapshot.unionByName(self.spark.read.schema(schema).parquet(*later))
 
     @staticmethod
     def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -128,11 +138,15 @@ class TableStore:
 
     # -- writes -----------------------------------------------------------------------------------
 
-    def commit(self, tables: Mapping[str, DataFrame], meta: Mapping | None = None) -> str:
-        """Write ``tables`` (full snapshots, or new rows of append tables) as one run and commit.
+    def commit(self, tables: Mapping[str, DataFrame], meta: Mapping | None = None,
+               appends: tuple[str, ...] = ()) -> str:
+        """Write ``tables`` as one run and commit.
 
-        Returns the run id. The tables become visible only when the commit record is written.
+        Snapshot tables are written in full, except those named in ``appends``, which receive
+        only new rows; append tables always receive new rows. Returns the run id. The tables
+        become visible only when the commit record is written.
         """
+        meta = {**dict(meta or {}), "_appends": sorted(appends)}
         number = len(self.commits()) + 1
         run = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
@@ -142,5 +156,6 @@ class TableStore:
         (self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_commits/{run}"))
         self._commits = self.commits() + [{"run": run, "number": number,
-                                           "tables": sorted(tables), "meta": dict(meta or {})}]
+                                           "tables": sorted(tables), "meta": meta,
+                                           "appends": sorted(appends)}]
         return run

@@ -44,7 +44,7 @@ def test_publish_replaces_contents_and_keeps_them_on_failure(spark):
 class FailingStore(TableStore):
     """Fails after writing the first table of a run, before the commit record."""
 
-    def commit(self, tables, meta=None):
+    def commit(self, tables, meta=None, appends=()):
         name, df = next(iter(tables.items()))
         df.write.parquet(f"{self.root}/{name}/unfinished-{uuid.uuid4().hex[:8]}")
         raise RuntimeError("simulated failure between table writes")
