@@ -78,3 +78,25 @@ def test_ids_never_restart_after_clearing(spark, data_root):
     apply_load(store, plan_feed_load(spark, sf_dir), "seq")
     new_ids = [r.error_id for r in store.read("load_errors").collect()]
     assert new_ids and min(new_ids) > highest
+
+
+def test_store_appends_after_a_snapshot(spark):
+    from datetime import datetime
+
+    from shelfmark.schemas import DEAD_LETTERS
+
+    store = _store(spark)
+
+    def rows(*ids):
+        return spark.createDataFrame(
+            [(i, None, None, None, None, f"k{i}", "key_null", datetime(2024, 1, 1)) for i in ids],
+            DEAD_LETTERS)
+
+    store.commit({"load_errors": rows(1, 2)})
+    store.commit({"load_errors": rows(3)}, appends=("load_errors",))
+    store.commit({"load_errors": rows(4)}, appends=("load_errors",))
+    assert sorted(r.error_id for r in store.read("load_errors").collect()) == [1, 2, 3, 4]
+    store.commit({"load_errors": rows(9)})  # a full write replaces everything before it
+    store.commit({"load_errors": rows(10)}, appends=("load_errors",))
+    assert sorted(r.error_id for r in store.read("load_errors").collect()) == [9, 10]
+    assert sorted(r.error_id for r in TableStore(spark, store.root).read("load_errors").collect()) == [9, 10]
