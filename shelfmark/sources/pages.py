@@ -93,10 +93,12 @@ def used_listings(listings: DataFrame) -> DataFrame:
             .select("crawl_id", "page_num", "fetch_id"))
 
 
-def listing_links(fetches: DataFrame, crawls: DataFrame) -> DataFrame:
+def listing_links(fetches: DataFrame, crawls: DataFrame,
+                  listings: DataFrame | None = None) -> DataFrame:
     """One row per ``h3 > a`` link of each used listing page:
-    (crawl_id, page_num, link_pos, seq, href, url)."""
-    used = used_listings(listing_pages(fetches, crawls))
+    (crawl_id, page_num, link_pos, seq, href, url). ``listings`` may pass in an already computed
+    ``listing_pages`` table."""
+    used = used_listings(listings if listings is not None else listing_pages(fetches, crawls))
     # Only listing pages' html may cross the join's shuffle: a narrow address filter first.
     listing_html = (fetches.where(F.col("url").rlike(r"catalogue/page-[1-9][0-9]*\.html$"))
                     .select("fetch_id", "html"))
@@ -139,14 +141,15 @@ def page_titles(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     return pages.select(id_col, _title_udf("html").alias("title"))
 
 
-def book_records(fetches: DataFrame, crawls: DataFrame) -> DataFrame:
+def book_records(fetches: DataFrame, crawls: DataFrame,
+                 listings: DataFrame | None = None) -> DataFrame:
     """Raw book records of each crawl in link order:
     (crawl_id, seq, url, title, genre, rating, price, upc, reason, fetch_id, fetch_status).
 
     A link whose page was never fetched successfully, or lacks a field, gives a record with all
     five fields NULL and reason 'extract_failed'.
     """
-    links = detail_lookup(listing_links(fetches, crawls), fetches)
+    links = detail_lookup(listing_links(fetches, crawls, listings), fetches)
     # Pages are parsed where they are read (a narrow map over status-200 rows); only the small
     # parsed fields take part in the join, never the html.
     joined = links.join(parsed_pages(fetches), "fetch_id", "left")
