@@ -22,28 +22,33 @@ from shelfmark.session import materialize
 
 GRAM = 32
 BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BATCH_BYTES = 1 << 20
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def powers(n: int) -> np.ndarray:
-    out = np.full(n + 1, BASE, np.uint64)
-    out[0] = 1
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+def gram_hashes(x: np.ndarray) -> np.ndarray:
+    """Hash of the GRAM bytes from each place on; equal bytes get equal hashes in every text."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(x * powers(BASE, len(x)), dtype=np.uint64)])
+    h = (total[GRAM:] - total[:-GRAM]) * powers(INVERSE, len(x) - GRAM + 1)
+    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return h ^ (h >> np.uint64(29))
+
+
 def pieces(raw: bytes, min_bytes: int) -> pd.DataFrame:
-    """start, n (windows), anchor and hash of each run of windows with one anchor."""
+    """start, n (windows), anchor and hash of each run of windows with one anchor; ``again`` tells
+    whether the anchor stands in the piece more than once, so that it may repeat itself."""
     n = len(raw) - min_bytes + 1
     if n <= 0:
-        return pd.DataFrame({"start": [], "n": [], "anchor": [], "hash": []}, dtype="int64")
+        return pd.DataFrame({"start": [], "n": [], "anchor": [], "hash": [], "again": []}, dtype="int64")
     x = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1)
-    power = powers(len(x))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(x * power[:-1], dtype=np.uint64)])
-    last = len(x)
-
-    at = np.arange(last - GRAM + 1)
-    grams, width = hashed_same_length(total, power, at, GRAM), min_bytes - GRAM + 1
+    grams, width = gram_hashes(x), min_bytes - GRAM + 1
     full = np.full(-(-len(grams) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     full[:len(grams)] = grams
     rows = full.reshape(-1, width)
@@ -54,14 +59,9 @@ def pieces(raw: bytes, min_bytes: int) -> pd.DataFrame:
     count = np.diff(np.concatenate([start, [n]]))
     whole = [int.from_bytes(hashlib.blake2b(raw[s:s + c + min_bytes - 1], digest_size=8).digest(), "little", signed=True)
              for s, c in zip(start, count)]
-    return pd.DataFrame({"start": start, "n": count, "anchor": anchor[start].view(np.int64), "hash": whole})
-
-
-def hashed_same_length(total: np.ndarray, power: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """Hash of the ``size`` bytes at each place; equal bytes get equal hashes."""
-    h = (total[at + size] - total[at]) * power[len(power) - 1 - at]
-    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return h ^ (h >> np.uint64(29))
+    again = [np.count_nonzero(grams[s:s + c + width - 1] == anchor[s]) > 1 for s, c in zip(start, count)]
+    return pd.DataFrame({"start": start, "n": count, "anchor": anchor[start].view(np.int64), "hash": whole,
+                         "again": np.array(again, np.int64)})
 
 
 def repeated_windows(texts: list[bytes], min_bytes: int) -> list[np.ndarray]:
@@ -125,11 +125,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
                 yield pd.concat([pieces(t.encode(), min_bytes).assign(text_key=k)
                                  for k, t in zip(part["text_key"], part["text"])])
 
-    found = materialize(keyed.mapInPandas(cut, "text_key string, start int, n int, anchor bigint, hash bigint")
-                        .groupBy("text_key", "start", "n", "anchor", "hash").agg(F.count("*").alias("copies")))
+    found = materialize(keyed.mapInPandas(cut, "text_key string, start int, n int, anchor bigint, hash bigint, again int")
+                        .groupBy("text_key", "start", "n", "anchor", "hash", "again").agg(F.count("*").alias("copies")))
     kinds = materialize(found.groupBy("anchor", "hash").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("text_key", "start", "n")).alias("at")))
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+        F.sum("copies").alias("copies"), F.max("again").alias("again"), F.min(F.struct("text_key", "start", "n")).alias("at")))
+    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).where(
+        "kinds > 1 or again = 1").select("anchor")
     wanted = (kinds.join(shared, "anchor", "left_semi").groupBy("at.text_key")
               .agg(F.collect_list(F.struct("at.start", "at.n", "anchor", "hash")).alias("parts")))
     one = keyed.join(wanted.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(
