@@ -88,17 +88,18 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.open[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """A declaration such as ``<![x[ y ]]>`` is a comment up to the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or -1
+
 
 def parse(html: str | None) -> Element | None:
     """The element tree of a page; None for a missing page."""
     if html is None:
         return None
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:  # html.parser is lenient; keep whatever was read before a failure
-        pass
+    builder.feed(html)
+    builder.close()
     return builder.root
 
 

@@ -116,7 +116,7 @@ def map_rating_fixed(c: Column | str) -> Column:
     """Rating words (exact case) become '0' to '7', single ASCII digits stay, all else '8'."""
     c = _col(c)
     return (_word_to_code(c)
-            .when(c.rlike(r"^[0-9]$"), c)
+            .when(c.isin(*"0123456789"), c)
             .otherwise(F.lit(UNKNOWN_RATING)))
 
 

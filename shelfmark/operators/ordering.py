@@ -20,42 +20,34 @@ from shelfmark.session import materialize
 BATCH_SIZE = 100
 
 
-# Up to this many rows, numbering runs as one window (a single sort in one task): the count is
-# checked first, so the bound is proven, and small inputs skip the range-partitioned passes.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def number_rows(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
-                name: str = "position", single_task_rows: int | None = None) -> DataFrame:
+                name: str = "position") -> DataFrame:
     """Add ``name``: the row's 1-based position within its group in ``order_cols`` order.
 
-    Rows equal in all sort columns (identical copies) take adjacent positions. Above
-    ``single_task_rows`` rows, the sorted rows are written once so that both passes see the same
-    partitioning, and a lost executor does not force a new sort with different range bounds.
+    Rows equal in all sort columns (identical copies) take adjacent positions. The
+    sorted rows are written once so that both passes see the same partitioning, and a lost executor
+    does not force a new sort with different range bounds.
     """
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
-    df = materialize(df)  # computed once, then counted and numbered from the written copy
-    if df.count() <= limit:
-        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    df = materialize(df)  # computed once, then sampled for the ranges and sorted
     keys = [*group_cols, *order_cols]
     ordered = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-                          .withColumn("_pid", F.spark_partition_id())
-                          .withColumn("_mid", F.monotonically_increasing_id()))
-    stats = ordered.groupBy("_pid", *group_cols).agg(
-        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy(*group_cols).orderBy("_pid")
+                          .withColumn("_ordering_pid", F.spark_partition_id())
+                          .withColumn("_ordering_mid", F.monotonically_increasing_id()))
+    stats = ordered.groupBy("_ordering_pid", *group_cols).agg(
+        F.min("_ordering_mid").alias("_ordering_first"), F.count(F.lit(1)).alias("_ordering_n"))
+    before = (Window.partitionBy(*group_cols).orderBy("_ordering_pid")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = stats.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    offsets = offsets.select(F.col("_pid").alias("_opid"),
-                             *[F.col(c).alias(f"_og_{c}") for c in group_cols], "_first", "_before")
-    cond = F.col("_pid") == F.col("_opid")
+    offsets = stats.withColumn("_ordering_before", F.coalesce(F.sum("_ordering_n").over(before), F.lit(0)))
+    offsets = offsets.select(F.col("_ordering_pid").alias("_ordering_opid"),
+                             *[F.col(c).alias(f"_ordering_group_{c}") for c in group_cols],
+                             "_ordering_first", "_ordering_before")
+    cond = F.col("_ordering_pid") == F.col("_ordering_opid")
     for c in group_cols:  # NULL-safe, so a NULL group is numbered too
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_og_{c}"))
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_ordering_group_{c}"))
     joined = ordered.join(offsets, cond, "inner")
-    return (joined.withColumn(name, (F.col("_before") + F.col("_mid") - F.col("_first") + 1)
+    return (joined.withColumn(name, (F.col("_ordering_before") + F.col("_ordering_mid") - F.col("_ordering_first") + 1)
                               .cast("bigint"))
-            .drop("_pid", "_mid", "_first", "_before", "_opid", *[f"_og_{c}" for c in group_cols]))
+            .drop("_ordering_pid", "_ordering_mid", "_ordering_first", "_ordering_before", "_ordering_opid", *[f"_ordering_group_{c}" for c in group_cols]))
 
 
 def assign_batches(df: DataFrame, order_cols: Sequence[str] = ("seq",),
@@ -70,39 +62,32 @@ def assign_batches(df: DataFrame, order_cols: Sequence[str] = ("seq",),
 
 
 def running_count_before(df: DataFrame, order: Sequence[Column], group_cols: Sequence[str],
-                         flag_col: str, name: str,
-                         single_task_rows: int | None = None) -> DataFrame:
+                         flag_col: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``flag_col`` (a boolean counts as 1/0) over the rows of the same
     group that come earlier in ``order``.
 
     Same scheme as ``number_rows``: range partitioning spreads a large group over many
     partitions, a window per (partition, group) counts locally, and per-partition totals (a small
-    table) give each partition its offset. Small inputs (a checked count) use one window.
+    table) give each partition its offset.
     """
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
     df = materialize(df)
-    if df.count() <= limit:
-        w = (Window.partitionBy(*group_cols).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, -1))
-        return df.withColumn(name, F.coalesce(F.sum(F.col(flag_col).cast("bigint")).over(w),
-                                              F.lit(0)).cast("bigint"))
     keys = [*[F.col(c) for c in group_cols], *order]
     ordered = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-                          .withColumn("_pid", F.spark_partition_id())
-                          .withColumn("_mid", F.monotonically_increasing_id())
-                          .withColumn("_w", F.col(flag_col).cast("bigint")))
-    local = (Window.partitionBy("_pid", *group_cols).orderBy("_mid")
+                          .withColumn("_ordering_pid", F.spark_partition_id())
+                          .withColumn("_ordering_mid", F.monotonically_increasing_id())
+                          .withColumn("_ordering_w", F.col(flag_col).cast("bigint")))
+    local = (Window.partitionBy("_ordering_pid", *group_cols).orderBy("_ordering_mid")
              .rowsBetween(Window.unboundedPreceding, -1))
-    counted = ordered.withColumn("_local", F.coalesce(F.sum("_w").over(local), F.lit(0)))
-    totals = ordered.groupBy("_pid", *group_cols).agg(F.sum("_w").alias("_n"))
-    before = (Window.partitionBy(*group_cols).orderBy("_pid")
+    counted = ordered.withColumn("_ordering_local", F.coalesce(F.sum("_ordering_w").over(local), F.lit(0)))
+    totals = ordered.groupBy("_ordering_pid", *group_cols).agg(F.sum("_ordering_w").alias("_ordering_n"))
+    before = (Window.partitionBy(*group_cols).orderBy("_ordering_pid")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
-        F.col("_pid").alias("_opid"), *[F.col(c).alias(f"_og_{c}") for c in group_cols], "_before")
-    cond = F.col("_pid") == F.col("_opid")
+    offsets = totals.withColumn("_ordering_before", F.coalesce(F.sum("_ordering_n").over(before), F.lit(0))).select(
+        F.col("_ordering_pid").alias("_ordering_opid"), *[F.col(c).alias(f"_ordering_group_{c}") for c in group_cols], "_ordering_before")
+    cond = F.col("_ordering_pid") == F.col("_ordering_opid")
     for c in group_cols:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_og_{c}"))
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_ordering_group_{c}"))
     return (counted.join(offsets, cond, "inner")
-            .withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint"))
-            .drop("_pid", "_mid", "_w", "_local", "_before", "_opid",
-                  *[f"_og_{c}" for c in group_cols]))
+            .withColumn(name, (F.col("_ordering_before") + F.col("_ordering_local")).cast("bigint"))
+            .drop("_ordering_pid", "_ordering_mid", "_ordering_w", "_ordering_local", "_ordering_before", "_ordering_opid",
+                  *[f"_ordering_group_{c}" for c in group_cols]))

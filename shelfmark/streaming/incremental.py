@@ -46,6 +46,7 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType) ->
     """Parquet files under ``landing_dir``, one file per micro-batch in arrival order."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", 1)
+            .option("maxFileAge", "36500d")  # a file is new however old its time stamp
             .option("recursiveFileLookup", "true")
             .parquet(landing_dir))
 

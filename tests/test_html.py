@@ -57,3 +57,9 @@ def test_upc_takes_first_following_td():
 def test_none_page():
     assert H.book_fields(H.parse(None)) == (None,) * 5
     assert H.listing_links(H.parse(None)) == []
+
+
+def test_odd_declarations_do_not_end_the_page():
+    # Deliberately malformed markup, made up for the test.
+    for odd in ("<![x[ y ]]>", "<![ never closed <p>", "<![endif]>"):
+        assert H.title_of(H.parse(f"<div>{odd}<h1>Title</h1></div>")) == "Title"

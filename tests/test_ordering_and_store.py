@@ -11,11 +11,24 @@ from shelfmark.session import checkpoint_dir
 from shelfmark.sources.store import TableStore
 
 
-import pytest
+def test_order_columns_may_have_any_name(spark):
+    df = spark.createDataFrame([("a", 3, 1), ("a", 1, 2), ("b", 2, 3)], "_pid string, _first int, _n int")
+    got = number_rows(df, ["_first", "_n"], ["_pid"], "_before").collect()
+    assert {tuple(r) for r in got} == {("a", 3, 1, 2), ("a", 1, 2, 1), ("b", 2, 3, 1)}
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10_000])
-def test_numbering_ignores_partitioning(spark, single_task_rows):
+def test_snapshots_keep_text_exactly(spark, tmp_path):
+    from shelfmark.plans.crawl import SNAPSHOT_HEADER, read_snapshots, write_snapshots
+    # Made-up awkward text.
+    texts = ["", 'say "hi"', "a, b", "two\nlines", "  edge  ", '""', "plain"]
+    rows = [(1, i, t, "g", None, "", "k", None) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "crawl_id bigint, seq bigint, title string, genre string, rating string, "
+                                     "price string, upc string, reason string")
+    back = read_snapshots(spark, write_snapshots(df, str(tmp_path / "run"))).orderBy("line").collect()
+    assert [tuple(r[h] for h in SNAPSHOT_HEADER) for r in back] == [(t, "g", None, "", "k") for t in texts]
+
+
+def test_numbering_ignores_partitioning(spark):
     rows = [("f1" if i % 3 else "f2", (i * 7919) % 1000) for i in range(600)]
     df = spark.createDataFrame(rows, "g string, k long")
     want = {}
@@ -24,8 +37,7 @@ def test_numbering_ignores_partitioning(spark, single_task_rows):
         for pos, k in enumerate(ks, 1):
             want.setdefault((g, k), set()).add(pos)
     for parts in (1, 5, 13):
-        got = number_rows(df.repartition(parts), ["k"], ["g"],
-                          single_task_rows=single_task_rows).collect()
+        got = number_rows(df.repartition(parts), ["k"], ["g"]).collect()
         seen = {}
         for r in got:
             seen.setdefault((r.g, r.k), set()).add(r.position)
