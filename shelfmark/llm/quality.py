@@ -47,10 +47,11 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int =
 
 def labelled(docs: DataFrame, labels: DataFrame, column: str, rows: int) -> pd.DataFrame:
     """At most ``rows`` labelled texts per class, chosen by a hash, outside the held-out third."""
-    pairs = (docs.select("doc_id", "text").where(~held_out(F.col("doc_id")))
-             .join(labels.select("doc_id", F.col(column).alias("y")).where("y in (0, 1)").distinct(), "doc_id"))
-    pick = [pairs.where(F.col("y") == k).orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(rows) for k in (0, 1)]
-    return pick[0].unionByName(pick[1]).select("text", "y").toPandas()
+    own = labels.select("doc_id", F.col(column).alias("y")).where(~held_out(F.col("doc_id"))).distinct()
+    pick = [own.where(F.col("y") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for k in (0, 1)]
+    chosen = F.broadcast(pick[0].unionByName(pick[1]))  # at most 2 * rows ids, so no text is shuffled
+    found = docs.select("doc_id", "text").join(chosen, "doc_id")
+    return found.orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(2 * rows).select("text", "y").toPandas()
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 2000) -> tuple | None:
