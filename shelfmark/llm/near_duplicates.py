@@ -9,6 +9,8 @@ compared exactly, by the overlap of their bags, and linked texts form classes.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import re
 from collections.abc import Iterator
 
@@ -24,6 +26,7 @@ from shelfmark.session import materialize
 WORD = re.compile(r"\w+")
 WORDS, BANDS, ROWS = 5, 20, 4
 PLACES = BANDS * ROWS
+BLOCK = 1000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,16 +99,19 @@ def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             part = batch.iloc[i:i + 200]
             bags = [bag(t, cache) for t in part["text"]]
             full = [k for k, b in enumerate(bags) if len(b)]
-            bands = [None] * len(bags)
+            bands, sketch = [None] * len(bags), [None] * len(bags)
             if full:
-                sig = signatures([bags[k] for k in full]).reshape(len(full), BANDS, ROWS)
+                sig = signatures([bags[k] for k in full])
+                for k, row in zip(full, sig.astype(np.uint8)):
+                    sketch[k] = row.tobytes()
+                sig = sig.reshape(len(full), BANDS, ROWS)
                 h = np.zeros(sig.shape[:2], np.uint64)
                 for r in range(ROWS):
                     h = scramble(h * MIX + sig[:, :, r])
                 for k, row in zip(full, h.view(np.int64)):
                     bands[k] = row
             yield pd.DataFrame({
-                "doc_id": part["doc_id"].astype("Int64").to_numpy(), "bands": bands,
+                "doc_id": part["doc_id"].astype("Int64").to_numpy(), "bands": bands, "sketch": sketch,
                 "bag": [b.view(np.int32) for b in bags],
                 "node": [hashlib.blake2b(b.tobytes(), digest_size=16).hexdigest() for b in bags]})
 
@@ -120,40 +126,111 @@ def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=float)
 
 
-def duplicate_classes(docs: DataFrame, threshold: float = 0.8, rounds: int = 3) -> DataFrame:
+def likely_pairs(threshold: float):
+    """Compares the signatures of all members of a cell; keeps pairs of different classes that may reach
+    ``threshold``. A pair that reaches it is lost only by an error of 4.5 standard deviations."""
+    least = int(PLACES * threshold - 4.5 * math.sqrt(PLACES * threshold * (1 - threshold)))
+
+    def within(cell: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        sketch = np.frombuffer(b"".join(cell["sketch"]), np.uint8).reshape(len(cell), PLACES)
+        own = pd.factorize(cell["component"])[0]
+        side = cell["side"].to_numpy()
+        for i in range(0, len(cell), 100):
+            a = slice(i, i + 100)
+            open_ = (own[a, None] != own[None, i:]) & ((side[a, None] != side[None, i:]) | (side[None, i:] == 2))
+            x, y = np.nonzero(np.triu(open_, 1))
+            for k in range(0, len(x), 50_000):
+                p, q = x[k:k + 50_000] + i, y[k:k + 50_000] + i
+                alike = (sketch[p] == sketch[q]).sum(axis=1) >= least
+                yield p[alike], q[alike]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in itertools.chain(batches, [None]):
+            rows = held if batch is None else batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if rows is None:
+                return
+            key = rows["cell"].to_numpy()
+            cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist()]
+            if batch is None:
+                cuts.append(len(rows))
+            for a, b in zip(cuts, cuts[1:]):
+                cell = rows.iloc[a:b]
+                node, component = cell["node"].to_numpy(), cell["component"].to_numpy()
+                for p, q in within(cell):
+                    if len(p):
+                        yield pd.DataFrame({"a": node[p], "b": node[q], "class_a": component[p], "class_b": component[q]})
+            held = rows.iloc[cuts[-1]:]
+
+    return compare
+
+
+def remaining_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of one bucket that are still in different classes and may be similar.
+
+    A bucket is cut into blocks of about BLOCK members, and each pair of blocks is a cell of its own, so
+    no task holds a whole bucket.
+    """
+    mixed = members.groupBy("band", "hash").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    placed = (members.join(mixed.select("band", "hash", blocks.alias("blocks")), ["band", "hash"])
+              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))))
+    cells = placed.select(
+        F.xxhash64("band", "hash", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+        F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"),
+        "node", "component", "sketch")
+    return (cells.repartition("cell").sortWithinPartitions("cell")
+            .mapInPandas(likely_pairs(threshold), "a string, b string, class_a string, class_b string")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "class_a", "class_b")
+            .dropDuplicates(["a", "b"]))
+
+
+def similar(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose bags overlap by ``threshold`` or more."""
+    return materialize(pairs.join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b")
+                       .where(similarity("bag_a", "bag_b") >= threshold).drop("bag_a", "bag_b"))
+
+
+def duplicate_classes(docs: DataFrame, threshold: float = 0.8, rounds: int = 2) -> DataFrame:
     """doc_id, class_id (the smallest doc_id of the class) and class_size of every row.
 
     NULL and empty texts are alone, each in a class of its own doc_id. Texts with equal bags share a
-    class. In each round, the members of a bucket are compared with one more of its members, those
-    in the fullest buckets first; so no bucket ever makes all pairs.
+    class. First, in each of ``rounds`` rounds, the members of a bucket are compared with one of its
+    members, those in the fullest buckets first; this joins large groups without making all their pairs.
+    Then the members of a bucket that are still in different classes are compared with each other, so
+    ``rounds`` changes the cost and not the result.
     """
     signed = materialize(docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id bigint, bands array<bigint>, bag array<int>, node string"))
-    texts = signed.where("bands is not null").groupBy("node").agg(F.first("bands").alias("bands"))
-    members = materialize(texts.select("node", F.posexplode("bands").alias("band", "hash")))
+        sign, "doc_id bigint, bands array<bigint>, sketch binary, bag array<int>, node string")
+        .withColumn("row", F.monotonically_increasing_id()))
+    one = materialize(signed.where("bands is not null").groupBy("node").agg(F.min("row").alias("row")))
+    texts = signed.join(one.select("row"), "row", "left_semi")
+    members = texts.select("node", F.posexplode("bands").alias("band", "hash"))
     sizes = members.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(sizes, ["band", "hash"]))
-    density = members.groupBy("node").agg(F.sum("n").alias("density"))
-    members = materialize(members.join(density, "node"))
-    bags = signed.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.first("bag").alias("bag"))
-    bags = materialize(bags)
-    links = None
-    left = members
+    density = materialize(members.groupBy("node").agg(F.sum("n").alias("density")))
+    bags = materialize(texts.join(density, "node", "left_semi").select("node", "bag"))
+    links, left = None, members.select("node", "band", "hash").join(density, "node")
     for _ in range(rounds):
         pivots = left.groupBy("band", "hash").agg(
-            F.max_by("node", F.struct("density", "node")).alias("pivot"))
+            F.max(F.struct("density", "node")).alias("top")).select("band", "hash", F.col("top.node").alias("pivot"))
         left = materialize(left.join(pivots, ["band", "hash"]).where("node <> pivot"))
         pairs = left.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        near = (pairs.join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b")
-                .where(similarity("bag_a", "bag_b") >= threshold).select("a", "b"))
-        near = materialize(near)
+        near = similar(pairs, bags, threshold)
         links = near if links is None else links.unionByName(near)
-        # A member linked to the pivot is in its class; the others still need comparing.
         both = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
         left = left.join(both.toDF("node", "pivot"), ["node", "pivot"], "left_anti").drop("pivot")
     groups = connected_components(links.toDF("src", "dst"))
-    named = signed.select("doc_id", "node", F.col("bands").isNull().alias("empty")).join(groups, "node", "left")
+    known = materialize(texts.join(density, "node", "left_semi").select("node", "sketch").join(groups, "node", "left")
+                        .withColumn("component", F.coalesce("component", "node")))
+    rest = remaining_pairs(members.select("node", "band", "hash").join(known, "node"), threshold)
+    late = connected_components(similar(rest, bags, threshold).select(
+        F.col("class_a").alias("src"), F.col("class_b").alias("dst")))
+    final = (known.select("node", "component").join(late.toDF("component", "whole"), "component", "left")
+             .select("node", F.coalesce("whole", "component").alias("component")))
+    named = signed.select("doc_id", "node", F.col("bands").isNull().alias("empty")).join(final, "node", "left")
     named = materialize(named.withColumn("class", F.when(F.col("empty"), F.concat(F.lit("-"), F.coalesce(
         F.col("doc_id").cast("string"), F.lit("")))).otherwise(F.coalesce("component", "node"))))
     classes = named.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))

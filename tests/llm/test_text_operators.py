@@ -62,6 +62,30 @@ def test_near_duplicates_share_a_class(docs):
     assert len(got) == 11
 
 
+def test_near_duplicates_in_one_bucket_equal_brute_force(make, monkeypatch):
+    """Chains of texts, each like the next only, beside unrelated ones; buckets span several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    rows, k = [], 0
+    for chain in range(4):
+        words = [f"c{chain}w{i}" for i in range(200)]
+        for step in range(8):
+            words[step * 20:step * 20 + 14] = [f"c{chain}s{step}x{i}" for i in range(14)]
+            rows.append((k, " ".join(words)))
+            k += 1
+    cache = near_duplicates.WordHashes()
+    bags = {i: Counter(near_duplicates.bag(t, cache).tolist()) for i, t in rows}
+    want = {i: i for i in bags}
+    for a in bags:
+        for b in bags:
+            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
+                low, high = sorted((want[a], want[b]))
+                want = {i: low if c == high else c for i, c in want.items()}
+    assert len(set(want.values())) == 4
+    docs = make(rows, "doc_id long, text string")
+    for rounds in (1, 2):
+        assert {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs, rounds=rounds).collect()} == want
+
+
 def test_signature_agreement_follows_weighted_similarity():
     import numpy as np
     a = np.sort(np.repeat(np.arange(400, dtype=np.uint32) * 7919, 3))
