@@ -126,23 +126,43 @@ def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=float)
 
 
-def likely_pairs(threshold: float):
-    """Compares the signatures of all members of a cell; keeps pairs of different classes that may reach
-    ``threshold``. A pair that reaches it is lost only by an error of 4.5 standard deviations."""
+def numbered(bag: np.ndarray) -> np.ndarray:
+    """Sorted keys of a sorted bag in which the n-th repeat of a shingle is a key of its own."""
+    item = np.asarray(bag, np.int32).view(np.uint32).astype(np.uint64)
+    first = np.flatnonzero(np.concatenate([[True], item[1:] != item[:-1]]))
+    repeat = np.arange(len(item)) - np.repeat(first, np.diff([*first, len(item)]))
+    return (item << np.uint64(32)) | repeat.astype(np.uint64)
+
+
+def class_links(threshold: float):
+    """Compares the members of each cell that are in different classes and returns the classes to join.
+
+    Signatures rule out most pairs; a pair that reaches ``threshold`` passes them but for an error of 4.5
+    standard deviations. The bags decide. Classes joined in a cell aren't compared again, so a cell
+    returns fewer rows than it has members.
+    """
     least = int(PLACES * threshold - 4.5 * math.sqrt(PLACES * threshold * (1 - threshold)))
 
-    def within(cell: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def within(cell: pd.DataFrame) -> Iterator[tuple[int, int]]:
         sketch = np.frombuffer(b"".join(cell["sketch"]), np.uint8).reshape(len(cell), PLACES)
-        own = pd.factorize(cell["component"])[0]
-        side = cell["side"].to_numpy()
-        for i in range(0, len(cell), 100):
-            a = slice(i, i + 100)
-            open_ = (own[a, None] != own[None, i:]) & ((side[a, None] != side[None, i:]) | (side[None, i:] == 2))
-            x, y = np.nonzero(np.triu(open_, 1))
-            for k in range(0, len(x), 50_000):
-                p, q = x[k:k + 50_000] + i, y[k:k + 50_000] + i
-                alike = (sketch[p] == sketch[q]).sum(axis=1) >= least
-                yield p[alike], q[alike]
+        own, side, bags = pd.factorize(cell["component"])[0], cell["side"].to_numpy(), cell["bag"].to_numpy()
+        keys = {}
+        for p in range(len(cell) - 1):
+            q = p + 1 + np.flatnonzero((own[p + 1:] != own[p]) & ((side[p + 1:] != side[p]) | (side[p + 1:] == 2)))
+            q = q[(sketch[q] == sketch[p]).sum(axis=1) >= least]
+            for k in [p, *q] if len(q) else ():
+                if k not in keys:
+                    keys[k] = numbered(bags[k])
+            for r in q:
+                if own[r] == own[p]:
+                    continue
+                a, b = sorted((keys[p], keys[r]), key=len)
+                if len(a) < threshold * len(b):
+                    continue
+                shared = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
+                if shared >= threshold * (len(a) + len(b) - shared):
+                    yield p, r
+                    own[own == own[r]] = own[p]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -154,19 +174,16 @@ def likely_pairs(threshold: float):
             cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist()]
             if batch is None:
                 cuts.append(len(rows))
-            for a, b in zip(cuts, cuts[1:]):
-                cell = rows.iloc[a:b]
-                node, component = cell["node"].to_numpy(), cell["component"].to_numpy()
-                for p, q in within(cell):
-                    if len(p):
-                        yield pd.DataFrame({"a": node[p], "b": node[q], "class_a": component[p], "class_b": component[q]})
+            name = rows["component"].to_numpy()
+            found = [(name[a + p], name[a + r]) for a, b in zip(cuts, cuts[1:]) for p, r in within(rows.iloc[a:b])]
+            yield pd.DataFrame(found, columns=["src", "dst"], dtype=object)
             held = rows.iloc[cuts[-1]:]
 
     return compare
 
 
-def remaining_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of one bucket that are still in different classes and may be similar.
+def remaining_links(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Classes (src, dst) with similar members in one bucket.
 
     A bucket is cut into blocks of about BLOCK members, and each pair of blocks is a cell of its own, so
     no task holds a whole bucket.
@@ -180,27 +197,18 @@ def remaining_pairs(members: DataFrame, threshold: float) -> DataFrame:
     cells = placed.select(
         F.xxhash64("band", "hash", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
         F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"),
-        "node", "component", "sketch")
-    return (cells.repartition("cell").sortWithinPartitions("cell")
-            .mapInPandas(likely_pairs(threshold), "a string, b string, class_a string, class_b string")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "class_a", "class_b")
-            .dropDuplicates(["a", "b"]))
-
-
-def similar(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose bags overlap by ``threshold`` or more."""
-    return materialize(pairs.join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b")
-                       .where(similarity("bag_a", "bag_b") >= threshold).drop("bag_a", "bag_b"))
+        "node", "component")
+    return materialize(cells.join(bags, "node").drop("node").repartition("cell").sortWithinPartitions("cell")
+                       .mapInPandas(class_links(threshold), "src string, dst string").distinct())
 
 
-def duplicate_classes(docs: DataFrame, threshold: float = 0.8, rounds: int = 2) -> DataFrame:
+def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id, class_id (the smallest doc_id of the class) and class_size of every row.
 
     NULL and empty texts are alone, each in a class of its own doc_id. Texts with equal bags share a
-    class. First, in each of ``rounds`` rounds, the members of a bucket are compared with one of its
-    members, those in the fullest buckets first; this joins large groups without making all their pairs.
-    Then the members of a bucket that are still in different classes are compared with each other, so
-    ``rounds`` changes the cost and not the result.
+    class. First, the members of a bucket are compared with one of them, that in the fullest buckets;
+    this joins large groups without making all their pairs. Then members of a bucket that are still in
+    different classes are compared with each other.
     """
     signed = materialize(docs.select("doc_id", "text").mapInPandas(
         sign, "doc_id bigint, bands array<bigint>, sketch binary, bag array<int>, node string")
@@ -211,24 +219,20 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, rounds: int = 2)
     sizes = members.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(sizes, ["band", "hash"]))
     density = materialize(members.groupBy("node").agg(F.sum("n").alias("density")))
-    bags = materialize(texts.join(density, "node", "left_semi").select("node", "bag"))
-    links, left = None, members.select("node", "band", "hash").join(density, "node")
-    for _ in range(rounds):
-        pivots = left.groupBy("band", "hash").agg(
-            F.max(F.struct("density", "node")).alias("top")).select("band", "hash", F.col("top.node").alias("pivot"))
-        left = materialize(left.join(pivots, ["band", "hash"]).where("node <> pivot"))
-        pairs = left.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        near = similar(pairs, bags, threshold)
-        links = near if links is None else links.unionByName(near)
-        both = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        left = left.join(both.toDF("node", "pivot"), ["node", "pivot"], "left_anti").drop("pivot")
-    groups = connected_components(links.toDF("src", "dst"))
-    known = materialize(texts.join(density, "node", "left_semi").select("node", "sketch").join(groups, "node", "left")
+    bags = materialize(texts.join(density, "node", "left_semi").select("node", "sketch", "bag"))
+    members = members.select("node", "band", "hash")
+    pivots = members.join(density, "node").groupBy("band", "hash").agg(
+        F.max(F.struct("density", "node")).alias("top")).select("band", "hash", F.col("top.node").alias("pivot"))
+    pairs = members.join(pivots, ["band", "hash"]).where("node <> pivot").select(
+        F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    bag = bags.select("node", "bag")
+    near = (pairs.join(bag.toDF("a", "bag_a"), "a").join(bag.toDF("b", "bag_b"), "b")
+            .where(similarity("bag_a", "bag_b") >= threshold).select("a", "b"))
+    groups = connected_components(near.toDF("src", "dst"))
+    known = materialize(density.select("node").join(groups, "node", "left")
                         .withColumn("component", F.coalesce("component", "node")))
-    rest = remaining_pairs(members.select("node", "band", "hash").join(known, "node"), threshold)
-    late = connected_components(similar(rest, bags, threshold).select(
-        F.col("class_a").alias("src"), F.col("class_b").alias("dst")))
-    final = (known.select("node", "component").join(late.toDF("component", "whole"), "component", "left")
+    late = connected_components(remaining_links(members.join(known, "node"), bags, threshold))
+    final = (known.join(late.toDF("component", "whole"), "component", "left")
              .select("node", F.coalesce("whole", "component").alias("component")))
     named = signed.select("doc_id", "node", F.col("bands").isNull().alias("empty")).join(final, "node", "left")
     named = materialize(named.withColumn("class", F.when(F.col("empty"), F.concat(F.lit("-"), F.coalesce(

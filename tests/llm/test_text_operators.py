@@ -82,8 +82,7 @@ def test_near_duplicates_in_one_bucket_equal_brute_force(make, monkeypatch):
                 want = {i: low if c == high else c for i, c in want.items()}
     assert len(set(want.values())) == 4
     docs = make(rows, "doc_id long, text string")
-    for rounds in (1, 2):
-        assert {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs, rounds=rounds).collect()} == want
+    assert {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()} == want
 
 
 def test_signature_agreement_follows_weighted_similarity():
