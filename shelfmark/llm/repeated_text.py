@@ -24,6 +24,8 @@ GRAM = 32
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BATCH_BYTES = 1 << 20
+CROWD = 3000  # pieces of one anchor that one task may hold
+RUN = 24
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -111,6 +113,60 @@ def runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edge[::2].tolist(), edge[1::2].tolist()))
 
 
+def anchored_runs(piece: bytes, anchor: int, a: int, b: int, width: int, min_bytes: int) -> list[tuple]:
+    """Cut the windows from ``a`` to ``b`` into runs of up to ``width`` by their distance to the anchor.
+
+    Returns start, end, core and whole of each run. Equal windows have equal distances, so they fall in
+    runs with equal cores: the bytes that all windows at such distances share. Runs with equal wholes
+    are equal in every window.
+    """
+    x = np.frombuffer(piece, np.uint8).astype(np.uint64) + np.uint64(1)
+    places = np.flatnonzero(gram_hashes(x).view(np.int64) == anchor)
+    starts = np.arange(a, b)
+    place = places[np.searchsorted(places, starts)]
+    block = (place - starts) // width
+    cuts = np.flatnonzero((np.diff(place) != 0) | (np.diff(block) != 0)) + 1
+    out = []
+    for s, e in zip([0, *cuts.tolist()], [*cuts.tolist(), b - a]):
+        core = int(place[s] - block[s] * width)
+        out.append((a + s, a + e, *(hashlib.blake2b(t, digest_size=16).digest() for t in (
+            piece[core:core - width + 1 + min_bytes], piece[a + s:a + e - 1 + min_bytes]))))
+    return out
+
+
+def crowded_spans(slices: DataFrame, min_bytes: int) -> DataFrame:
+    """anchor, hash and spans of repeated windows, for anchors with too many pieces for one task.
+
+    Pieces are cut into runs of RUN windows. A run that occurs again is repeated. Different runs with one
+    core may still share some windows, so theirs are counted one by one, one copy of each run.
+    """
+    def cut(width: int):
+        def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for i in range(0, len(batch), 200):
+                    part = batch.iloc[i:i + 200]
+                    yield pd.DataFrame(
+                        [(a, h, s["copies"], *run)
+                         for a, h, piece, own in zip(part["anchor"], part["hash"], part["piece"], part["own"]) for s in own
+                         for run in anchored_runs(bytes(piece), a, s["start"], s["end"], width, min_bytes)],
+                        columns=["anchor", "hash", "copies", "start", "end", "core", "whole"])
+        return rows
+
+    schema = "anchor bigint, hash bigint, copies bigint, start int, end int, core binary, whole binary"
+    every = F.array(F.struct(F.lit(0).alias("start"), (F.length("piece") - min_bytes + 1).alias("end"), "copies"))
+    parts = materialize(slices.withColumn("own", every).drop("copies").mapInPandas(cut(RUN), schema))
+    kinds = materialize(parts.groupBy("whole").agg(F.sum("copies").alias("copies"), F.min("core").alias("core"), F.min(
+        F.struct("anchor", "hash", "start", "end")).alias("at")))
+    mixed = kinds.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    open_ = (kinds.join(mixed, "core", "left_semi").groupBy("at.anchor", "at.hash")
+             .agg(F.collect_list(F.struct("at.start", "at.end", "copies")).alias("own")))
+    windows = materialize(slices.drop("copies").join(open_, ["anchor", "hash"]).mapInPandas(cut(1), schema))
+    again = windows.groupBy("whole").agg(F.sum("copies").alias("n")).where("n > 1").select("whole")
+    found = (parts.join(kinds.where("copies > 1").select("whole"), "whole", "left_semi")
+             .unionByName(windows.join(again, "whole", "left_semi")))
+    return found.select("anchor", "hash", F.array(F.struct("start", "end")).cast(SPANS).alias("spans"))
+
+
 def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """text_key (MD5 of the text) and the spans of starts of repeated windows, for texts that have any.
 
@@ -129,15 +185,19 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
                         .groupBy("text_key", "start", "n", "anchor", "hash", "again").agg(F.count("*").alias("copies")))
     kinds = materialize(found.groupBy("anchor", "hash").agg(
         F.sum("copies").alias("copies"), F.max("again").alias("again"), F.min(F.struct("text_key", "start", "n")).alias("at")))
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).where(
-        "kinds > 1 or again = 1").select("anchor")
-    wanted = (kinds.join(shared, "anchor", "left_semi").groupBy("at.text_key")
-              .agg(F.collect_list(F.struct("at.start", "at.n", "anchor", "hash")).alias("parts")))
-    one = keyed.join(wanted.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(
-        F.first("text").alias("text"))
-    slices = (one.select("text_key", F.encode("text", "utf-8").alias("raw")).join(wanted, "text_key")
-              .select("raw", F.explode("parts").alias("p"))
-              .select("p.anchor", "p.hash", F.expr(f"substring(raw, p.start + 1, p.n + {min_bytes - 1})").alias("piece")))
+    shared = materialize(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).where(
+        "kinds > 1 or again = 1"))
+
+    def slices(anchors: DataFrame) -> DataFrame:
+        """One copy of each piece with one of these anchors."""
+        wanted = (kinds.join(anchors.select("anchor"), "anchor", "left_semi").groupBy("at.text_key")
+                  .agg(F.collect_list(F.struct("at.start", "at.n", "anchor", "hash", "copies")).alias("parts")))
+        one = keyed.join(wanted.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(
+            F.first("text").alias("text"))
+        return (one.select("text_key", F.encode("text", "utf-8").alias("raw")).join(wanted, "text_key")
+                .select("raw", F.explode("parts").alias("p"))
+                .select("p.anchor", "p.hash", "p.copies",
+                        F.expr(f"substring(raw, p.start + 1, p.n + {min_bytes - 1})").alias("piece")))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size, last = [], 0, None
@@ -157,8 +217,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         if held:
             yield result()
 
-    compared = (slices.repartition("anchor").sortWithinPartitions("anchor")
+    compared = (slices(shared.where(F.col("kinds") <= CROWD)).drop("copies").repartition("anchor").sortWithinPartitions("anchor")
                 .mapInPandas(search, f"anchor bigint, hash bigint, spans {SPANS}"))
+    crowded = shared.where(F.col("kinds") > CROWD)
+    if not crowded.isEmpty():
+        compared = compared.unionByName(crowded_spans(materialize(slices(crowded)), min_bytes))
     whole = F.expr("array(named_struct('start', 0, 'end', at.n))")
     verdicts = materialize(
         compared.where("size(spans) > 0").join(kinds.where("copies = 1").select("anchor", "hash"), ["anchor", "hash"])

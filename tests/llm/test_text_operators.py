@@ -55,6 +55,22 @@ def test_cut_repeats_equals_brute_force(docs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in got} == want
 
 
+def test_crowded_anchors_change_nothing(make, monkeypatch):
+    """One passage in many surroundings, whole and cut short, and a text that repeats itself."""
+    passage = prose(7, 150)
+    rows = [(i, prose(100 + i, 30 + i) + passage[i % 7 * 20:len(passage) - i % 5 * 30] + prose(200 + i, 40)) for i in range(20)]
+    rows += [(20, rows[3][1]), (21, "ab " * 400), (22, "xy" + "ab " * 300), (23, passage[:410]), (24, None)]
+    docs = make(rows, "doc_id long, text string")
+
+    def cut():
+        return {r.doc_id: tuple(r.cut) for r in repeated_text.cut_repeats(docs).select("doc_id", "cut").collect()}
+
+    plain = cut()
+    assert sum(v[1] > 0 for v in plain.values()) > 15
+    monkeypatch.setattr(repeated_text, "CROWD", 0)
+    assert cut() == plain
+
+
 def test_near_duplicates_share_a_class(docs):
     got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
     assert got[0] == got[1] == got[2] == 0
