@@ -176,7 +176,7 @@ def class_links(threshold: float):
                 cuts.append(len(rows))
             name = rows["component"].to_numpy()
             found = [(name[a + p], name[a + r]) for a, b in zip(cuts, cuts[1:]) for p, r in within(rows.iloc[a:b])]
-            yield pd.DataFrame(found, columns=["src", "dst"], dtype=object)
+            yield pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
             held = rows.iloc[cuts[-1]:]
 
     return compare
@@ -199,7 +199,7 @@ def remaining_links(members: DataFrame, bags: DataFrame, threshold: float) -> Da
         F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"),
         "node", "component")
     return materialize(cells.join(bags, "node").drop("node").repartition("cell").sortWithinPartitions("cell")
-                       .mapInPandas(class_links(threshold), "src string, dst string").distinct())
+                       .mapInPandas(class_links(threshold), "src bigint, dst bigint").distinct())
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -213,13 +213,14 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = materialize(docs.select("doc_id", "text").mapInPandas(
         sign, "doc_id bigint, bands array<bigint>, sketch binary, bag array<int>, node string")
         .withColumn("row", F.monotonically_increasing_id()))
+    # From here on, a node is the row number of the first text with its bag.
     one = materialize(signed.where("bands is not null").groupBy("node").agg(F.min("row").alias("row")))
-    texts = signed.join(one.select("row"), "row", "left_semi")
-    members = texts.select("node", F.posexplode("bands").alias("band", "hash"))
+    members = signed.select(F.col("row").alias("node"), "bands").join(one.select(F.col("row").alias("node")), "node", "left_semi")
+    members = members.select("node", F.posexplode("bands").alias("band", "hash"))
     sizes = members.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(sizes, ["band", "hash"]))
     density = materialize(members.groupBy("node").agg(F.sum("n").alias("density")))
-    bags = materialize(texts.join(density, "node", "left_semi").select("node", "sketch", "bag"))
+    bags = materialize(signed.select(F.col("row").alias("node"), "sketch", "bag").join(density, "node", "left_semi"))
     members = members.select("node", "band", "hash")
     pivots = members.join(density, "node").groupBy("band", "hash").agg(
         F.max(F.struct("density", "node")).alias("top")).select("band", "hash", F.col("top.node").alias("pivot"))
@@ -234,9 +235,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     late = connected_components(remaining_links(members.join(known, "node"), bags, threshold))
     final = (known.join(late.toDF("component", "whole"), "component", "left")
              .select("node", F.coalesce("whole", "component").alias("component")))
-    named = signed.select("doc_id", "node", F.col("bands").isNull().alias("empty")).join(final, "node", "left")
-    named = materialize(named.withColumn("class", F.when(F.col("empty"), F.concat(F.lit("-"), F.coalesce(
-        F.col("doc_id").cast("string"), F.lit("")))).otherwise(F.coalesce("component", "node"))))
+    named = (signed.select("doc_id", "node", F.col("bands").isNull().alias("empty")).join(one, "node", "left")
+             .join(final.toDF("row", "component"), "row", "left"))
+    named = materialize(named.select("doc_id", F.when(F.col("empty"), F.concat(F.lit("-"), F.coalesce(
+        F.col("doc_id").cast("string"), F.lit("")))).otherwise(F.coalesce("component", "row").cast("string")).alias("class")))
     classes = named.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return named.join(classes, "class").select("doc_id", "class_id", "class_size")
 
