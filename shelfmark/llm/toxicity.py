@@ -7,7 +7,7 @@ labelled texts and penalises any change of the score.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,11 +34,12 @@ def buckets(words: set[str]) -> set[int]:
     return {xxhash.xxh32_intdigest(k) % BUCKETS for k in keys}
 
 
-def fit(rows: list[tuple[set[int], set[int], int]], fair: float, epochs: int = 12, rate: float = 0.3) -> np.ndarray:
+def fit(rows: list[tuple[Iterable[int], Iterable[int], int]], fair: float, epochs: int = 12, rate: float = 0.3) -> np.ndarray:
     """Adagrad on log loss plus ``fair`` times the squared change of the score under swapped terms.
     A feature's value is 1; the last weight is the offset."""
     w, g2 = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-2)
-    data = [(np.array([*a, BUCKETS]), np.array([*b, BUCKETS]) if a != b else None, y) for a, b, y in rows]
+    data = [(np.array([*sorted(a), BUCKETS]), np.array([*sorted(b), BUCKETS]), y) for a, b, y in rows]
+    data = [(a, None if np.array_equal(a, b) else b, y) for a, b, y in data]
     positive = max(1, sum(y for *_, y in rows))
     up = min(20.0, max(1.0, (len(rows) - positive) / positive))
     order = np.random.default_rng(7)
@@ -66,13 +67,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 3000, fair: f
     sets, seen = [], np.zeros((2, BUCKETS))
     for text, y in zip(data["text"].fillna(""), data["y"]):
         words = set(WORD.findall(text.lower()))
-        sets.append((buckets(words), buckets({SWAP.get(x, x) for x in words}), int(y)))
-        seen[int(y), list(sets[-1][0])] += 1
+        own = np.fromiter(buckets(words), np.int32)  # arrays take a tenth of the memory of sets
+        swapped = own if words.isdisjoint(SWAP) else np.fromiter(buckets({SWAP.get(x, x) for x in words}), np.int32)
+        sets.append((own, swapped, int(y)))
+        seen[int(y), own] += 1
     total = np.bincount(data["y"], minlength=2)[:, None] + 1.0 - seen
     odds = np.log((seen[1] + 0.5) / total[1]) - np.log((seen[0] + 0.5) / total[0])
     error = np.sqrt((1 / (seen + 0.5) + 1 / total).sum(axis=0))
-    keep = set(np.flatnonzero((np.abs(odds) > MIN_Z * error) & (seen.sum(axis=0) >= 3)).tolist())
-    return fit([(a & keep, b & keep, y) for a, b, y in sets], fair)
+    keep = (np.abs(odds) > MIN_Z * error) & (seen.sum(axis=0) >= 3)
+    return fit([(a[keep[a]], b[keep[b]], y) for a, b, y in sets], fair)
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
