@@ -43,12 +43,12 @@ def gram_hashes(x: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def pieces(raw: bytes, min_bytes: int) -> pd.DataFrame:
-    """start, n (windows), anchor and hash of each run of windows with one anchor; ``again`` tells
-    whether the anchor stands in the piece more than once, so that it may repeat itself."""
+def pieces(raw: bytes, min_bytes: int) -> np.ndarray:
+    """Rows of start, n (windows), anchor and hash of each run of windows with one anchor; the last
+    row tells whether the anchor stands in the piece more than once, so that it may repeat itself."""
     n = len(raw) - min_bytes + 1
     if n <= 0:
-        return pd.DataFrame({"start": [], "n": [], "anchor": [], "hash": [], "again": []}, dtype="int64")
+        return np.empty((5, 0), np.int64)
     x = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1)
     grams, width = gram_hashes(x), min_bytes - GRAM + 1
     full = np.full(-(-len(grams) // width) * width, np.iinfo(np.uint64).max, np.uint64)
@@ -62,8 +62,7 @@ def pieces(raw: bytes, min_bytes: int) -> pd.DataFrame:
     whole = [int.from_bytes(hashlib.blake2b(raw[s:s + c + min_bytes - 1], digest_size=8).digest(), "little", signed=True)
              for s, c in zip(start, count)]
     again = [np.count_nonzero(grams[s:s + c + width - 1] == anchor[s]) > 1 for s, c in zip(start, count)]
-    return pd.DataFrame({"start": start, "n": count, "anchor": anchor[start].view(np.int64), "hash": whole,
-                         "again": np.array(again, np.int64)})
+    return np.array([start, count, anchor[start].view(np.int64), whole, again], np.int64)
 
 
 def repeated_windows(texts: list[bytes], min_bytes: int) -> list[np.ndarray]:
@@ -73,11 +72,14 @@ def repeated_windows(texts: list[bytes], min_bytes: int) -> list[np.ndarray]:
     s = joined.astype(np.int64) + 1
     s[ends] = 0
     n = len(s)
-    rank, depth = s, 1
+    packed, depth = np.zeros(n, np.int64), 7  # seven bytes fit in one number
+    for i in range(depth):
+        packed[:max(0, n - i)] |= s[i:] << (9 * (depth - 1 - i))
+    rank = np.unique(packed, return_inverse=True)[1]
     while depth < min_bytes:  # sort by ever longer prefixes
         after = np.zeros(n, np.int64)
-        after[:n - depth] = rank[depth:] + 1
-        _, rank = np.unique(rank * (n + 258) + after, return_inverse=True)
+        after[:max(0, n - depth)] = rank[depth:] + 1
+        rank = np.unique(rank * (n + 1) + after, return_inverse=True)[1]
         depth *= 2
     order = np.argsort(rank, kind="stable")
     bwt = s[order - 1]
@@ -97,7 +99,7 @@ def repeated_windows(texts: list[bytes], min_bytes: int) -> list[np.ndarray]:
         inside = np.searchsorted(new, heads, "right") > np.searchsorted(new, before[heads], "right")
         found = np.concatenate([step[new[plain[new]]], step[heads[inside]]])
         heads = heads[~inside]
-        new = np.unique(found[~cut[found]])
+        new = np.sort(found[~cut[found]])  # rows are distinct, as each has one row to its left
         if not len(new):
             break
         cut[new] = True
@@ -178,8 +180,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.iloc[i:i + 500]
-                yield pd.concat([pieces(t.encode(), min_bytes).assign(text_key=k)
-                                 for k, t in zip(part["text_key"], part["text"])])
+                found = [pieces(t.encode(), min_bytes) for t in part["text"]]
+                out = pd.DataFrame(np.concatenate(found, axis=1).T, columns=["start", "n", "anchor", "hash", "again"])
+                yield out.assign(text_key=np.repeat(part["text_key"].to_numpy(), [f.shape[1] for f in found]))
 
     found = materialize(keyed.mapInPandas(cut, "text_key string, start int, n int, anchor bigint, hash bigint, again int")
                         .groupBy("text_key", "start", "n", "anchor", "hash", "again").agg(F.count("*").alias("copies")))
