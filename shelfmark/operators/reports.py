@@ -68,18 +68,15 @@ def dead_letter_backlog(errors: DataFrame) -> DataFrame:
         F.max("error_date").alias("newest"))
 
 
-def cleaning_changes(raw: DataFrame, clean: DataFrame, run_col: str = "source_file",
+def cleaning_changes(clean: DataFrame, run_col: str = "source_file",
                      columns=("title", "genre", "rating", "upc")) -> DataFrame:
     """Per run and text column: values imputed, altered and emptied by cleaning.
 
-    ``raw`` and ``clean`` must carry the same row id column ``_rid``; the comparison is a
-    row-by-row join on it.
+    ``clean`` carries each column's text before cleaning as ``_raw_<column>``.
     """
-    pairs = raw.select("_rid", run_col, *[F.col(c).alias(f"_raw_{c}") for c in columns]).join(
-        clean.select("_rid", *[F.col(c).alias(f"_cln_{c}") for c in columns]), "_rid")
-    stacked = pairs.select(run_col, F.explode(F.array(*[
+    stacked = clean.select(run_col, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"_raw_{c}").alias("raw"),
-                 F.col(f"_cln_{c}").alias("cleaned")) for c in columns])).alias("v")
+                 F.col(c).alias("cleaned")) for c in columns])).alias("v")
     ).select(run_col, "v.*")
     per = stacked.groupBy(run_col, "column_name").agg(
         F.count_if(F.col("raw").isNull() & F.col("cleaned").isNotNull()).alias("imputed"),

@@ -327,7 +327,7 @@ def retry_dead_letters(spark: SparkSession, data_dir: str, now: datetime | None
     counts = settled.counts()
     kept = errors.where(~replayable(errors))
     failed = settled.rejected.select(
-        "error_id", "title", "genre", F.col("submitted_ratings").alias("ratings"), "price", "ups",
+        "error_id", "stored.title", "stored.genre", "stored.ratings", "price", "stored.ups",
         F.col("reason").alias("error_message"), "error_date")
     new_errors = append_dead_letters(kept, failed)
     if counts["total"] == 0:
@@ -349,7 +349,7 @@ def retry_dead_letters_reference_policy(spark: SparkSession, data_dir: str) -> D
                     read_table(spark, data_dir, "book_catalogue"), "reference")
     settled = upsert.settled()
     failed = settled.rows.where(F.col("outcome") == "reject").select(
-        "error_id", "title", "genre", F.col("submitted_ratings").alias("ratings"), "price", "ups",
+        "error_id", "stored.title", "stored.genre", "stored.ratings", "price", "stored.ups",
         "reason")
     if settled.rows.isEmpty():
         return failed
@@ -360,7 +360,8 @@ def retry_dead_letters_reference_policy(spark: SparkSession, data_dir: str) -> D
 
 
 def _replay_records(errors: DataFrame) -> DataFrame:
-    """Dead letters as load records: stored values, no cleaning, load-record width rule."""
+    """Dead letters as load records: stored values, no cleaning, load-record width rule. ``stored`` keeps
+    the text as it was, for rows that fail again."""
     title, genre = tx.empty_to_null("title"), tx.empty_to_null("genre")
     ratings, ups = tx.empty_to_null("ratings"), tx.empty_to_null("ups")
     too_wide = ((tx.byte_length(title) > WIDTH_LIMITS["title"])
@@ -369,6 +370,7 @@ def _replay_records(errors: DataFrame) -> DataFrame:
                 | (tx.byte_length(ups) > WIDTH_LIMITS["ups"]))
     return errors.select("error_id", "error_date", title.alias("title"), genre.alias("genre"),
                          ratings.alias("ratings"), F.col("price"), ups.alias("ups"),
+                         F.struct("title", "genre", "ratings", "ups").alias("stored"),
                          F.when(too_wide, F.lit("value_too_large")).alias("reason"))
 
 
@@ -407,7 +409,9 @@ def dead_letter_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and text column: values imputed, altered and emptied by cleaning."""
     raw = read_feed(spark, data_dir)
-    return reports.cleaning_changes(raw, clean_records(raw, [RUN]), RUN)
+    texts = ("title", "genre", "rating", "upc")
+    kept = raw.withColumns({f"_raw_{c}": F.col(c) for c in texts})
+    return reports.cleaning_changes(clean_records(kept, [RUN]), RUN, texts)
 
 
 def approx_distinct_books_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,7 +424,7 @@ def approx_distinct_books_per_crawl(spark: SparkSession, data_dir: str) -> DataF
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows per file and reason, with the file's accepted rows."""
     v = validated_feed(spark, data_dir)
-    per = v.groupBy(RUN, "reason").agg(F.count(F.lit(1)).alias("n"))
+    per = materialize(v.groupBy(RUN, "reason").agg(F.count(F.lit(1)).alias("n")))
     accepted = per.where(F.col("reason").isNull()).select(RUN, F.col("n").alias("_acc"))
     rejected = per.where(F.col("reason").isNotNull())
     return rejected.join(accepted, RUN, "left").select(
@@ -472,7 +476,8 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_books_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rows and keys new to the catalogue per feed file."""
-    v, ok = validated_feed(spark, data_dir), _accepted()
+    v = materialize(validated_feed(spark, data_dir).select(RUN, "crawl_id", "ups", "seq", "reason"))
+    ok = _accepted()
     files = v.groupBy(RUN).agg(F.min("crawl_id").alias("crawl_id"),
                                F.count_if(ok).alias("accepted_rows"))
     cat = read_table(spark, data_dir, "book_catalogue").select("ups")
@@ -498,7 +503,7 @@ def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key after the load: inserted, changed, rewritten unchanged or untouched."""
     upsert = plan_feed_load(spark, data_dir)
     before = read_table(spark, data_dir, "book_catalogue").select(
-        "ups", *[F.col(c).alias(f"_old_{c}") for c in VALUE_COLS])
+        "ups", F.lit(True).alias("_existed"), *[F.col(c).alias(f"_old_{c}") for c in VALUE_COLS])
     touched = upsert.winners.select(F.col("ups").alias("_wkey"))
     after = upsert.catalogue
     joined = (after.join(before, "ups", "left")
@@ -507,8 +512,6 @@ def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in VALUE_COLS:
         cond = F.col(c).eqNullSafe(F.col(f"_old_{c}"))
         same = cond if same is None else (same & cond)
-    flag = before.select(F.col("ups").alias("_bkey"), F.lit(True).alias("_existed"))
-    joined = joined.join(flag, F.col("ups") == F.col("_bkey"), "left")
     change = (F.when(F.col("_existed").isNull(), F.lit("inserted"))
               .when(F.col("_wkey").isNull(), F.lit("untouched"))
               .when(same, F.lit("rewritten"))

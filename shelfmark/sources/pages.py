@@ -152,7 +152,11 @@ def book_records(fetches: DataFrame, crawls: DataFrame,
     links = detail_lookup(listing_links(fetches, crawls, listings), fetches)
     # Pages are parsed where they are read (a narrow map over status-200 rows); only the small
     # parsed fields take part in the join, never the html.
-    joined = links.join(parsed_pages(fetches), "fetch_id", "left")
+    # Links without a page are spread by address, as NULL keys would all fall into one partition.
+    spread = F.when(F.col("fetch_id").isNull(), F.xxhash64("crawl_id", "url", "seq")).otherwise(F.lit(0).cast("bigint"))
+    pages = parsed_pages(fetches).withColumnRenamed("fetch_id", "_page").withColumn("_zero", F.lit(0).cast("bigint"))
+    joined = links.withColumn("_spread", spread).join(
+        pages, (F.col("fetch_id") == F.col("_page")) & (F.col("_spread") == F.col("_zero")), "left")
     failed = F.col("complete").isNull() | ~F.col("complete")
     fields = [F.when(~failed, F.col(c)).alias(c) for c in BOOK_FIELD_TYPE.names]
     return joined.select("crawl_id", "seq", "url", *fields,
