@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,61 +26,112 @@ SPACE = re.compile(r"\s+")
 # Elements whose content is not read as markup.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"}
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", *RAW}
-# Words in class, id or role that mark page furniture.
-FURNITURE_WORDS = {
+# Whole names in class, id or role that mark page furniture. Parts of names say less: "has-sidebar" is a layout.
+FURNITURE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "cookie", "cookies", "consent", "footer", "menu", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "social", "sponsor",
-    "sponsored", "subscribe", "widget"}
+    "sponsored", "subscribe", "widget",
+    "ad-banner", "ad-container", "ad-slot", "ad-unit", "comment-form", "comment-list", "comments-area",
+    "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "footer-links", "main-menu", "main-nav",
+    "main-navigation", "nav-bar", "nav-links", "nav-menu", "newsletter-form", "newsletter-signup", "page-footer",
+    "post-navigation", "related-articles", "related-links", "related-posts", "share-bar", "share-buttons",
+    "share-links", "sidebar-widget", "site-footer", "site-nav", "site-navigation", "social-icons",
+    "social-links", "social-share", "sponsored-content", "widget-area"}
+COMMENT_NAMES = {"comment", "comments", "comment-list", "comments-area"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SECTIONS = {"article", "main", "section", "div", "body", "html", "td"}
 BLOCKS = SECTIONS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "table", "tr", "th", "pre",
                      "blockquote", "figure", "figcaption", "header", "dl", "dt", "dd", "hr", "address", "thead", "tbody"}
 
 
-def read_page(page: str | None) -> tuple[list, list]:
+@dataclass
+class Article:
+    """An ``article`` or ``main`` element: where its text starts and ends, counted in characters of
+    text, and the elements around it if they are left out."""
+    start: int
+    hidden_in: list[int]
+    beside: bool  # in comments or an aside
+    end: int = 0
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
+
+
+def article_holders(articles: list[Article], shown: int) -> set[int]:
+    """Elements that hold the page's article though they look like furniture.
+
+    The page's article is its longest, with those inside it that hold half of its text. Comments and
+    asides use the same elements, so there it must be longer than the text ``shown`` without it.
+    """
+    top = max(articles, key=lambda a: a.size)
+    return {e for a in articles if top.start <= a.start and a.end <= top.end and 2 * a.size >= top.size
+            and not (a.beside and a.size <= shown) for e in a.hidden_in}
+
+
+def read_page(page: str | None, keep: set[int] | None = None) -> tuple[list, list]:
     """(events, sections) of a page without its furniture. An event is (tag, text, section); the tag
-    is empty for text. A section is (tag, parent)."""
+    is empty for text. A section is (tag, parent). Elements that start at a place in ``keep`` are
+    never furniture; by default these are the ones that hold the page's article."""
     events, sections, stack, at, skip = [], [("html", 0)], [("html", 0)], 0, 0
+    places, beside, articles, opened, size, shown = [0], [False], [], [], 0, 0
     page = page or ""
     while at < len(page):
+        place = at
         m = TOKEN.match(page, at)
         at = m.end()
         close, tag, attrs = m[1], (m[2] or "").lower(), m[3] or ""
         if not tag:
-            if m[0][:2] not in ("<!", "<?") and not skip:
-                events.append(("", html_lib.unescape(m[0]), stack[-1][1]))
+            if m[0][:2] not in ("<!", "<?"):
+                size += len(m[0].strip())
+                if not skip:
+                    shown += len(m[0].strip())
+                    events.append(("", html_lib.unescape(m[0]), stack[-1][1]))
             continue
         if close:
             if tag in BLOCKS and not skip:
                 events.append((tag, "", stack[-1][1]))
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
-                del stack[depth:]
+                del stack[depth:], places[depth:], beside[depth:]
+                while opened and opened[-1][0] >= depth:
+                    opened.pop()[1].end = size
                 skip = skip if len(stack) > skip else 0
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        words = {w for x in NAMES.findall(attrs) for w in re.split(r"[^a-z]+", "".join(x).lower())}
+        names = {n.replace("_", "-").rstrip("-0123456789") for x in NAMES.findall(attrs) for n in "".join(x).lower().split()}
         inside = any(t in ("article", "main") for t, _ in stack)
         if tag in VOID or attrs.endswith("/") and tag not in BLOCKS:
             if not skip:
                 events.append((tag, " ", stack[-1][1]))
             continue
         if tag in BLOCKS and tag not in SECTIONS and stack[-1][0] == tag and tag in ("p", "li"):
-            stack.pop()
+            stack.pop(), places.pop(), beside.pop()
         section = stack[-1][1]
         if tag in SECTIONS and not skip:
             sections.append((tag, section))
             section = len(sections) - 1
         if tag in BLOCKS and not skip:
             events.append((tag, "", section))
+        if tag in ("article", "main"):
+            articles.append(Article(size, places[1:] if skip else [], beside[-1]))
+            opened.append((len(stack), articles[-1]))
         stack.append((tag, section))
-        if not skip and tag not in ("body", "html", "article", "main") and (
-                tag in FURNITURE or words & FURNITURE_WORDS or tag == "header" and not inside):
+        places.append(place)
+        beside.append(beside[-1] or tag == "aside" or bool(names & COMMENT_NAMES))
+        if not skip and tag not in ("body", "html", "article", "main") and place not in (keep or ()) and (
+                tag in FURNITURE or names & FURNITURE_NAMES or tag == "header" and not inside):
             skip = len(stack) - 1
+    for _, a in opened:
+        a.end = size
+    if keep is None and any(a.hidden_in for a in articles):
+        keep = article_holders(articles, shown)
+        if keep:
+            return read_page(page, keep)
     return events, sections
 
 

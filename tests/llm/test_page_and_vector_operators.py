@@ -1,6 +1,7 @@
 """Page, url, vector and mixing operators against brute force and hand-made rows."""
 
 import numpy as np
+import pytest
 
 from shelfmark.llm import html_text, mixing, neighbours, url_filter
 from shelfmark.llm.common import table
@@ -17,6 +18,27 @@ def test_main_text(make):
     assert got[1].n_chars == len(got[1].text) and got[2].text == got[3].text == ""
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='site has-sidebar'", "div class='no-sidebar'", "div class='elementor-widget'", "div class='widget'",
+    "div id=sidebar", "form id=page"])
+def test_an_element_around_the_article_is_read(wrapper):
+    page = (f"<body><{wrapper}><div class='main_nav'>Home</div><article><p>Words of the article stand here</p>"
+            "<div class='share-buttons'>Share</div></article><div class=comments><article>First!</article></div>"
+            f"</{wrapper.split()[0]}><aside><article>Read this too</article></aside>")
+    assert html_text.main_text(page, {}) == "Words of the article stand here"
+
+
+def test_layout_names_without_an_article():
+    page = "<div class='has-sidebar'>All of these words are the text of this page</div><div class='sidebar'>More</div>"
+    assert html_text.main_text(page, {}) == "All of these words are the text of this page"
+
+
+def test_comments_in_articles_stay_out():
+    page = ("<main><p>A text of quite a few words that is the page's own</p>"
+            "<div class='comments'><article>I do not agree with this</article></div></main>")
+    assert html_text.main_text(page, {}) == "A text of quite a few words that is the page's own"
+
+
 def test_blocks_reach_aliases_but_not_allowed_pages(make):
     link = '<link rel="canonical" href="{}">'
     rows = [(1, "http://a.example.org/es/1", link.format("https://b.net/x")), (2, "http://b.net/x?q=1", ""),
