@@ -99,6 +99,8 @@ def read_page(page: str | None, keep: set[int] | None = None) -> tuple[list, lis
                     opened.pop()[1].end = size
                 skip = skip if len(stack) > skip else 0
             continue
+        if tag == "svg" and attrs.endswith("/"):
+            continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)

@@ -39,6 +39,11 @@ def test_comments_in_articles_stay_out():
     assert html_text.main_text(page, {}) == "A text of quite a few words that is the page's own"
 
 
+def test_a_closed_icon_hides_no_text():
+    page = "<article><p>Before <svg class='icon' viewBox='0 0 1 1'/>after</p><p>Next <svg><text>x</text></svg>words</p></article>"
+    assert html_text.main_text(page, {"p": -0.1}) == "Before after\nNext words"
+
+
 def test_blocks_reach_aliases_but_not_allowed_pages(make):
     link = '<link rel="canonical" href="{}">'
     rows = [(1, "http://a.example.org/es/1", link.format("https://b.net/x")), (2, "http://b.net/x?q=1", ""),
