@@ -38,8 +38,12 @@ def seeds(h: np.ndarray, n: int) -> np.ndarray:
     return out * FACTORS[0]
 
 
-def overlap(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """(equal words, start, end) of the best stretch of two aligned texts; a changed word costs 2."""
+def overlap(a: np.ndarray, b: np.ndarray, enough: float) -> tuple[int, int, int]:
+    """(equal words, start, end) of two aligned texts: from the first equal word to the last if at least
+    ``enough`` words are equal, else of the best stretch, where a changed word costs 2."""
+    equal = np.flatnonzero(a == b)
+    if len(equal) and len(equal) >= enough:
+        return len(equal), int(equal[0]), int(equal[-1]) + 1
     score = np.where(a == b, 1, -2)
     total = np.concatenate([[0], np.cumsum(score)])
     gain = total - np.minimum.accumulate(total)
@@ -53,9 +57,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, min_s
     """doc_id, item_id, matched words, share of the item and the span in the document, one row for
     each document row and item that overlap.
 
-    An overlap counts from ``min_words`` equal words, or ``min_share`` of a shorter item. Items under six
-    words and NULL or empty texts match nothing. The benchmark is taken in blocks of ``block_items`` items,
-    and each block is sent to all tasks, so what is sent has a fixed bound.
+    An overlap counts from ``min_share`` of the item's words, wherever they are changed, or from ``min_words``
+    equal words in one stretch. Items under six words and NULL or empty texts match nothing. The benchmark
+    is taken in blocks of ``block_items`` items, and each block is sent to all tasks, so what is sent has a
+    fixed bound.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").where("text is not null")
@@ -96,7 +101,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, min_s
                     for i, shift_by in tried:
                         item_id, words = rows[i]
                         a, b = max(0, shift_by), min(len(h), shift_by + len(words))
-                        same, x, y = overlap(h[a:b], words[a - shift_by:b - shift_by])
+                        same, x, y = overlap(h[a:b], words[a - shift_by:b - shift_by], min_share * len(words))
                         if same >= min(min_words, min_share * len(words)):
                             best[i] = max(best.get(i, (0,)), (same, a + x, a + y))
                     found += [(doc_id, rows[i][0], m, m / len(rows[i][1]), x, y) for i, (m, x, y) in sorted(best.items())]

@@ -1,6 +1,7 @@
 """Text operators against brute force, planted cases and odd rows. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import random
 from collections import Counter
 
@@ -123,6 +124,15 @@ def test_leaks_survive_changed_words(make):
     assert decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [15, 16])
+def test_short_leaks_survive_any_two_changed_words(make, n):
+    item, pairs = prose(7, n).split(), list(itertools.combinations(range(n), 2))
+    texts = [" ".join("changed" if i in pair else w for i, w in enumerate(item)) for pair in pairs]
+    docs = make([(k, f"{prose(8, 20)} {t} {prose(9, 20)}") for k, t in enumerate(texts)], "doc_id bigint, text string")
+    got = decontaminate.find_leaks(docs, make([(5, " ".join(item))], "item_id bigint, text string")).collect()
+    assert sorted(r.doc_id for r in got) == list(range(len(pairs))) and {r.matched for r in got} == {n - 2}
+
+
 def test_license_places_and_labels(make):
     text = "Apache LICENSE, cc by and the MIT license; apache license " + licenses.TEMPLATES["bsd"]
     docs = make([(1, text), (2, None), (3, "apache the license")], "doc_id bigint, text string")
