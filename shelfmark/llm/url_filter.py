@@ -7,8 +7,14 @@ allowed if an alias is explicitly allowed, else blocked if an alias is blocked,
 
 from __future__ import annotations
 
+import html as html_lib
+import re
+from urllib.parse import urljoin
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfmark.llm.common import connected_components, table
 
@@ -23,6 +29,20 @@ RULES = (
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 REFRESH = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*?\burl\s*=\s*[\"']?([^\"'\s>]+)"
+BASE = r"(?is)<base\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
+ENTITY = re.compile(r"&#?\w+;")
+
+
+@F.pandas_udf(StringType())
+def resolved(url: pd.Series, base: pd.Series, target: pd.Series) -> pd.Series:
+    """Full addresses of link targets, as seen from the page ``url`` with the ``base`` element's address."""
+    def one(url: str, base: str, target: str) -> str | None:
+        base, target = (ENTITY.sub(lambda m: html_lib.unescape(m[0]), x or "") for x in (base, target))
+        try:
+            return urljoin(urljoin(url, base), target)
+        except ValueError:  # not an address, such as http://[
+            return None
+    return pd.Series([one(*x) for x in zip(url, base, target)], dtype=object)
 
 
 def host_of(url: Column) -> Column:
@@ -49,13 +69,16 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """page_id, host, path, rule and verdict of every row of ``pages`` (page_id, url, html).
 
     A NULL url, or one without ``://``, has an empty host and path and is allowed. Repeated rows
-    are judged each. Relative link targets are not followed.
+    are judged each. Relative link targets start from the page's address or its ``base`` element.
     """
-    rows = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+    rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                         "html")
     target = F.explode(F.concat(F.regexp_extract_all("html", F.lit(CANONICAL), 1),
                                 F.regexp_extract_all("html", F.lit(REFRESH), 1)))
-    links = (rows.where("host <> ''").select(F.concat("host", "path").alias("src"), target.alias("to"))
+    links = (rows.where("host <> ''")
+             .select("url", F.concat("host", "path").alias("src"), F.regexp_extract("html", BASE, 1).alias("base"),
+                     target.alias("to"))
+             .select("src", resolved("url", "base", "to").alias("to"))
              .where(host_of(F.col("to")) != "")
              .select("src", F.concat(host_of(F.col("to")), path_of(F.col("to"))).alias("dst")))
     groups = connected_components(links)
@@ -65,7 +88,7 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
         F.when(F.max(F.col("own") == "allow"), "allow").when(F.max(F.col("own") == "block"), "block")
         .alias("shared"))
     alias = groups.join(verdicts, "component").select("node", "shared")
-    judged = rows.drop("html").withColumn("found", matched_rule(F.col("host"), F.col("path"), rules))
+    judged = rows.drop("url", "html").withColumn("found", matched_rule(F.col("host"), F.col("path"), rules))
     return (judged.join(alias, F.concat("host", "path") == F.col("node"), "left")
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                     F.coalesce("found.verdict", "shared", F.lit("allow")).alias("verdict")))

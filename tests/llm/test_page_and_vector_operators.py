@@ -56,6 +56,17 @@ def test_blocks_reach_aliases_but_not_allowed_pages(make):
     assert got[5] == got[6] == ("", "", None, "allow")
 
 
+def test_relative_links_join_aliases(make):
+    link, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [(1, "http://e.com/start", refresh.format("/de/2")), (2, "http://e.com/de/page1.html", ""),
+            (3, "https://f.net/a/b", link.format("//e.com/de/3")), (4, "http://f.net/a/c", link.format("b")),
+            (5, "http://f.net/x/y", '<base href="/a/">' + link.format("c")), (6, "http://f.net/x/c", ""),
+            (7, "http://f.net/z", link.format("http://[") + link.format("mailto:a@e.com"))]
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(
+        make(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "block", 6: "allow", 7: "allow"}
+
+
 def test_neighbours_recall_and_scores(spark, small):
     rows = table(spark, small, "embeddings")
     data = rows.toPandas()
