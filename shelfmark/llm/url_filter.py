@@ -3,6 +3,9 @@
 Redirects (``meta refresh``) and canonical links join addresses into groups of aliases, found as
 connected components. An address with a rule of its own keeps that verdict. Any other address is
 allowed if an alias is explicitly allowed, else blocked if an alias is blocked, else allowed.
+
+Addresses with different queries are different pages, but rules look at host and path only. In the same
+way, the verdict of an address without a query holds for its queries that no link names.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 REFRESH = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*?\burl\s*=\s*[\"']?([^\"'\s>]+)"
 BASE = r"(?is)<base\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
+# Query parameters that tell where a visitor came from, not which page is meant.
+TRACKING = r"(?i)^(utm_[^=]*|gclid|gbraid|wbraid|dclid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid)(=|$)"
 ENTITY = re.compile(r"&#?\w+;")
 
 
@@ -55,6 +60,13 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def node_of(url: Column) -> Column:
+    """Host, path and query without tracking parameters."""
+    query = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1), F.lit(""))
+    kept = F.array_join(F.filter(F.split(query, "&"), lambda x: (x != "") & ~x.rlike(TRACKING)), "&")
+    return F.concat(host_of(url), path_of(url), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
+
+
 def matched_rule(host: Column, path: Column, rules=RULES) -> Column:
     """The longest fitting rule as (rule, verdict), or NULL. A rule fits its host and subdomains."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -72,26 +84,27 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     are judged each. Relative link targets start from the page's address or its ``base`` element.
     """
     rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
-                        "html")
+                        node_of(F.col("url")).alias("node"), "html")
     target = F.explode(F.concat(F.regexp_extract_all("html", F.lit(CANONICAL), 1),
                                 F.regexp_extract_all("html", F.lit(REFRESH), 1)))
     links = (rows.where("host <> ''")
-             .select("url", F.concat("host", "path").alias("src"), F.regexp_extract("html", BASE, 1).alias("base"),
+             .select("url", F.col("node").alias("src"), F.regexp_extract("html", BASE, 1).alias("base"),
                      target.alias("to"))
              .select("src", resolved("url", "base", "to").alias("to"))
              .where(host_of(F.col("to")) != "")
-             .select("src", F.concat(host_of(F.col("to")), path_of(F.col("to"))).alias("dst")))
+             .select("src", node_of(F.col("to")).alias("dst")))
     groups = connected_components(links)
-    cut = F.regexp_extract("node", r"(?s)^([^/]*)(.*)$", 1), F.regexp_extract("node", r"(?s)^([^/]*)(.*)$", 2)
+    cut = F.regexp_extract("node", r"^[^/?]*", 0), F.regexp_extract("node", r"^[^/?]*([^?]*)", 1)
     known = groups.withColumn("own", matched_rule(*cut, rules)["verdict"])
     verdicts = known.groupBy("component").agg(
         F.when(F.max(F.col("own") == "allow"), "allow").when(F.max(F.col("own") == "block"), "block")
         .alias("shared"))
-    alias = groups.join(verdicts, "component").select("node", "shared")
+    alias = groups.join(verdicts, "component").select("node", F.coalesce("shared", F.lit("allow")).alias("shared"))
+    plain = alias.where(~F.col("node").contains("?")).toDF("plain", "plain_shared")
     judged = rows.drop("url", "html").withColumn("found", matched_rule(F.col("host"), F.col("path"), rules))
-    return (judged.join(alias, F.concat("host", "path") == F.col("node"), "left")
+    return (judged.join(alias, "node", "left").join(plain, F.concat("host", "path") == F.col("plain"), "left")
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
-                    F.coalesce("found.verdict", "shared", F.lit("allow")).alias("verdict")))
+                    F.coalesce("found.verdict", "shared", "plain_shared", F.lit("allow")).alias("verdict")))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

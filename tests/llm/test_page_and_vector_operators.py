@@ -67,6 +67,16 @@ def test_relative_links_join_aliases(make):
     assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "block", 6: "allow", 7: "allow"}
 
 
+def test_pages_named_by_query_are_not_aliases(make):
+    link = '<link rel="canonical" href="{}">'
+    rows = [(1, "http://s.net/index.php?id=1", link.format("http://e.com/de/1")), (2, "http://s.net/index.php?id=2", ""),
+            (3, "http://s.net/index.php", ""), (4, "http://s.net/index.php?utm_source=a&id=1#top", ""),
+            (5, "http://s.net/other", link.format("/index.php?id=1&amp;utm_medium=b")), (6, "http://e.com/de/1?id=3", "")]
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(
+        make(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "block", 6: "block"}
+
+
 def test_neighbours_recall_and_scores(spark, small):
     rows = table(spark, small, "embeddings")
     data = rows.toPandas()
