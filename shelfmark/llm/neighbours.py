@@ -79,22 +79,23 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, train_rows: int =
     """query_id, rank, vec_id and score of the ``k`` nearest rows of each query.
 
     Queries are the rows whose vec_id is divisible by ``every``. Vectors that are NULL, empty, all zero,
-    or hold a NULL or non-finite number take no part, nor do those of another length than the first
-    of the training sample. Rows are searched in shards, queries in blocks. The rotation is learned
-    from at most ``train_rows`` vectors.
+    or hold a NULL or non-finite number take no part, nor do those of another length than most; of
+    lengths with equally many vectors, the greater counts. Rows are searched in shards, queries in blocks.
+    The rotation is learned from at most ``train_rows`` vectors.
     """
     fine = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(
         "vec_id is not null and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('inf')) "
         "and exists(v, x -> x <> 0)")
-    sample = [r[0] for r in fine.orderBy(F.xxhash64("vec_id"), "vec_id").limit(train_rows).select("v").collect()]
+    most = fine.groupBy(F.size("v").alias("width")).agg(
+        F.count("*").alias("n"), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).orderBy(
+        F.desc("n"), F.desc("width")).first()
     schema = "query_id bigint, rank int, vec_id bigint, score double"
-    if not sample:
+    if most is None:
         return vectors.sparkSession.createDataFrame([], schema)
-    width = len(sample[0])
+    width, total, squared = most
     fine = fine.where(F.size("v") == width)
-    total, squared = fine.agg(F.count("*"), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).first()
     longest = float(np.sqrt(squared))
-    x = np.array([v for v in sample if len(v) == width])
+    x = np.array([r[0] for r in fine.orderBy(F.xxhash64("vec_id"), "vec_id").limit(train_rows).select("v").collect()])
     rotation = learn_rotation(np.hstack([x, np.sqrt(np.maximum(0, squared - (x ** 2).sum(axis=1)))[:, None]]))
     shards, blocks = -(-total // shard_rows), -(-total // every // block_rows) or 1
     spread = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")

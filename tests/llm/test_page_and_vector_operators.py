@@ -96,6 +96,13 @@ def test_odd_vectors_take_no_part(make):
     assert neighbours.nearest(make([], "vec_id bigint, embedding array<float>")).count() == 0
 
 
+def test_the_most_frequent_vector_length_counts(make):
+    for odd in range(6):  # whichever row comes first, the others are searched
+        rows = [(i, [1.0, 0.0, 0.0] if i == odd else [1.0, float(i)]) for i in range(6)]
+        got = neighbours.nearest(make(rows, "vec_id bigint, embedding array<float>"), every=1).collect()
+        assert {r.query_id for r in got} == set(range(6)) - {odd} and len(got) == 20
+
+
 def test_mix_meets_targets_and_repeats(spark, small, make):
     docs = table(spark, small, "documents")
     got = mixing.mix(docs).toPandas()
