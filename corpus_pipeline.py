@@ -25,10 +25,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate class, that with the smallest doc_id. Documents without a
-    doc_id are kept."""
-    first = near_duplicates.duplicate_classes(docs).select(F.col("class_id").alias("doc_id")).distinct()
-    one = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").withColumn("_n", one).where("_n = 1")
+    doc_id are kept. Different texts may share a doc_id, so a row goes by the hash of both."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates.duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    first = (classes.select(F.col("doc_id").alias("_key"), "class_id").distinct()
+             .join(keyed.where("doc_id is not null").select("doc_id", "_key").distinct(), "_key")
+             .groupBy("class_id").agg(F.min(F.struct("doc_id", "_key")).alias("one")).select("one.*"))
+    one = F.row_number().over(Window.partitionBy("doc_id", "_key").orderBy("_key"))
+    kept = keyed.join(first, ["doc_id", "_key"], "left_semi").withColumn("_n", one).where("_n = 1")
     return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 

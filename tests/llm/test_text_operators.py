@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from shelfmark.llm import decontaminate, licenses, near_duplicates, quality, repeated_text, toxicity
 from shelfmark.llm.common import connected_components, held_out
 
@@ -124,6 +125,13 @@ def test_leaks_survive_changed_words(make):
     assert decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_are_kept(spark, make):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, a), (1, b), (1, b), (2, a), (3, c), (0, c + " end"), (None, a), (4, None), (4, "")]
+    got = corpus_pipeline.keep_one_of_each(spark, make(rows, "doc_id bigint, text string"), "").collect()
+    assert Counter(map(tuple, got)) == Counter([(1, a), (1, b), (0, c + " end"), (None, a), (4, None), (4, "")])
+
+
 @pytest.mark.parametrize("n", [15, 16])
 def test_short_leaks_survive_any_two_changed_words(make, n):
     item, pairs = prose(7, n).split(), list(itertools.combinations(range(n), 2))
