@@ -69,7 +69,9 @@ def by_length(words: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def powers(length: int) -> np.ndarray:
     """Weights of the letters in a word's hash, modulo 2^64."""
-    return np.cumprod(np.concatenate([[1], np.full(length - 1, 0x9E3779B97F4A7C15)]).astype(np.uint64))
+    weight = np.full(length, 0x9E3779B97F4A7C15, np.uint64)
+    weight[0] = 1
+    return np.cumprod(weight, dtype=np.uint64)
 
 
 def bits(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
