@@ -44,9 +44,9 @@ def count_words(docs: DataFrame, shortest: int = 5, rarest: int = 3) -> DataFram
             for text in batch["text"]:
                 # All letters have one byte in Latin-1; other characters become '?', which parts words too.
                 words = (m[0] for m in pattern.finditer((text or "").encode("latin-1", "replace").translate(LOWER)))
-                while some := list(islice(words, 1_000_000)):
+                while some := list(islice(words, 100_000)):
                     counts.update(some)
-                    if len(counts) > 1_000_000:
+                    if len(counts) > 200_000:
                         yield counted()
         if counts:
             yield counted()
