@@ -89,9 +89,14 @@ def clean_records(df: DataFrame, run_cols: Sequence[str] = (RUN_COL,),
     double from its digits and dots. ``reason`` is 'price_unparseable' when a price is present
     but unreadable (the price becomes NULL), else NULL. Empty strings stay empty.
     """
-    imputed = impute_modes(df, run_cols, columns)
+    return clean_values(impute_modes(df, run_cols, columns), columns, title_col, price_col)
+
+
+def clean_values(imputed: DataFrame, columns: Sequence[str] = RECORD_FIELDS, title_col: str = "title",
+                 price_col: str = "price") -> DataFrame:
+    """The part of ``clean_records`` that follows imputation and looks at one row only."""
     out = []
-    for name in df.columns:
+    for name in imputed.columns:
         c = F.col(name)
         if name not in columns:
             out.append(c)

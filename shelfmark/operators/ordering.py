@@ -91,3 +91,30 @@ def running_count_before(df: DataFrame, order: Sequence[Column], group_cols: Seq
             .withColumn(name, (F.col("_ordering_before") + F.col("_ordering_local")).cast("bigint"))
             .drop("_ordering_pid", "_ordering_mid", "_ordering_w", "_ordering_local", "_ordering_before", "_ordering_opid",
                   *[f"_ordering_group_{c}" for c in group_cols]))
+
+
+def with_previous(df: DataFrame, order: Sequence[Column], group_cols: Sequence[str], values: Sequence[str],
+                  name: str = "previous") -> DataFrame:
+    """Add ``name``, a struct of the ``values`` of the row before in the same group's ``order``; NULL for a
+    group's first row. A falling order gives the row after.
+
+    Rows are range-partitioned, so a large group spreads over many partitions. Each partition looks back
+    locally, and its first row takes the last row of the partition before from a table with one row for each
+    partition. ``df`` is read twice (once to sample the ranges) and should come from a written table. Orders
+    must be unique within a group.
+    """
+    keys = [*[F.col(c) for c in group_cols], *order]
+    ordered = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                          .withColumn("_ordering_pid", F.spark_partition_id())
+                          .withColumn("_ordering_mid", F.monotonically_increasing_id()))
+    row = F.struct(*values)
+    ends = ordered.groupBy("_ordering_pid").agg(
+        F.min("_ordering_mid").alias("_ordering_first"),
+        F.max_by(F.struct(F.struct(*group_cols).alias("group"), row.alias("row")), "_ordering_mid").alias("_ordering_last"))
+    before = F.lag("_ordering_last").over(Window.orderBy("_ordering_pid"))  # one row for each partition
+    borders = ends.select(F.col("_ordering_first").alias("_ordering_at"), before.alias("_ordering_border"))
+    local = F.lag(row).over(Window.partitionBy("_ordering_pid", *group_cols).orderBy("_ordering_mid"))
+    joined = ordered.withColumn("_ordering_local", local).join(borders, F.col("_ordering_mid") == F.col("_ordering_at"), "left")
+    same = F.col("_ordering_border.group").eqNullSafe(F.struct(*group_cols))
+    return (joined.withColumn(name, F.coalesce("_ordering_local", F.when(same, F.col("_ordering_border.row"))))
+            .drop("_ordering_pid", "_ordering_mid", "_ordering_local", "_ordering_at", "_ordering_border"))
