@@ -60,15 +60,17 @@ def run_modes_wide(df: DataFrame, run_cols: Sequence[str] = (RUN_COL,),
 
 
 def impute_modes(df: DataFrame, run_cols: Sequence[str] = (RUN_COL,),
-                 columns: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+                 columns: Sequence[str] = RECORD_FIELDS, counted: DataFrame | None = None) -> DataFrame:
     """Fill NULLs of each column with its run's mode; every other value and column is kept.
 
+    Modes are those of ``counted`` (default: ``df`` itself), for rows that are only a part of their run.
+
     The mode table has one row per run. It is written once and measured: within the broadcast
     bound it is broadcast, so the rows are never shuffled; beyond it both sides are shuffled and
     AQE splits a run that holds a large share of the rows.
     """
     run_cols = list(run_cols)
-    modes = small_side(run_modes_wide(df, run_cols, columns))
+    modes = small_side(run_modes_wide(df if counted is None else counted, run_cols, columns))
     joined = df.join(modes, run_cols, "left")
     out = []
     for name in df.columns:

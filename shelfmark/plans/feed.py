@@ -73,11 +73,11 @@ def base_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
 
 def apply_load(store: TableStore, upsert: Upsert, order_col: str, now: datetime | None = None,
                operator: str | None = None, extra_rejects: DataFrame | None = None,
-               meta: dict | None = None) -> dict | None:
+               meta: dict | None = None, extra_tables: dict[str, DataFrame] | None = None) -> dict | None:
     """Run a planned upsert against ``store``; commit catalogue, dead letters and audit row.
 
     ``extra_rejects`` are rows set aside before the merge (such as failed extractions), in the
-    dead-letter layout of ``new_dead_letters``. Returns the counts, or None when the input was
+    dead-letter layout of ``new_dead_letters``. ``extra_tables`` are committed with the load. Returns the counts, or None when the input was
     empty: then nothing is written or logged.
     """
     spark = store.spark
@@ -107,7 +107,7 @@ def apply_load(store: TableStore, upsert: Upsert, order_col: str, now: datetime
     # New dead letters are appended; the stored ones are not rewritten.
     store.commit({"book_catalogue": settled.catalogue,
                   "load_errors": new_errors,
-                  "load_audit": audit},
+                  "load_audit": audit, **(extra_tables or {})},
                  meta={**counts, **(meta or {}), "catalogue_rows": total},
                  appends=("load_errors",))
     return counts

@@ -76,6 +76,9 @@ PAGE_FETCHES = T.StructType([
     T.StructField("fetched_at", T.TimestampNTZType()),
 ])
 
+# A fetched page with the time at which it reached the store.
+ARRIVED_PAGES = T.StructType([*PAGE_FETCHES.fields, T.StructField("arrived_at", T.TimestampNTZType())])
+
 TABLE_SCHEMAS = {
     "book_feed": BOOK_FEED,
     "book_catalogue": CATALOGUE,
@@ -83,4 +86,5 @@ TABLE_SCHEMAS = {
     "load_audit": AUDIT_LOG,
     "crawl_runs": CRAWL_RUNS,
     "page_fetches": PAGE_FETCHES,
+    "mirror_fetches": PAGE_FETCHES,
 }

@@ -1,57 +1,56 @@
 """Incremental loads with Structured Streaming.
 
-Feed files land in a folder as they arrive. A file stream reads one file per micro-batch
-(``maxFilesPerTrigger=1``, oldest first), and ``foreachBatch`` runs the batch job on it:
-
-* ``start_feed_load``    - clean the file as one run and merge it into the catalogue left by the
-                           files before it; a later arrival wins;
-* ``start_reject_counts``- validate the file and add its reject counts per reason;
-* ``start_crawl_load``   - collect fetched pages as they arrive and load each crawl once its
-                           pages have stopped arriving (an event-time idle gap), in start order.
-
-Each batch commits its tables through a ``TableStore`` together with its epoch id. The stream's
-checkpoint records consumed files; if a run stops after a batch committed but before the
-checkpoint did, the replayed epoch finds its commit and is skipped, so no file is applied twice.
-Per-file modes and the keyed merge need whole-batch operations (aggregations and joins), which a
-streaming plan cannot express, hence ``foreachBatch`` rather than streaming state.
+Feed files and fetched pages land in a folder as they arrive. File streams pick them up, and ``foreachBatch``
+runs the batch jobs on them:
+
+* ``start_feed_load``     - clean each feed file as one run and merge it into the catalogue left by the
+                            files before it; a later arrival wins;
+* ``start_reject_counts`` - validate the feed files and add their reject counts per reason;
+* ``start_crawl_load``    - load each crawl once its pages have stopped arriving, and again if more arrive.
+
+Every commit of a ``TableStore`` records which feed files it holds, by the path of the landed part and the
+name of the feed file. A part is therefore loaded once, whichever folder or stream brings it and even if the
+stream's own progress is lost. Per-file modes and the keyed merge need whole-batch operations (aggregations
+and joins), which a streaming plan cannot express, hence ``foreachBatch``.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Callable, Iterator
+from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfmark.operators.cleaning import clean_records, conform_records, row_reason
+from shelfmark.operators.cleaning import clean_values, conform_records, impute_modes, row_reason
 from shelfmark.operators.merge import Upsert, with_load_order
 from shelfmark.plans.crawl import load_crawls
 from shelfmark.plans.feed import apply_load
-from shelfmark.schemas import BOOK_FEED, PAGE_FETCHES
+from shelfmark.schemas import ARRIVED_PAGES, BOOK_FEED
 from shelfmark.session import materialize
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import with_row_id
 
 RUN = "source_file"
-REJECT_COUNTS = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("rejected", T.LongType()),
-])
+PART = "_part"  # path of the landed file that a row came in
+LANDED = "source_file string, _part string"
+REJECT_COUNTS = "source_file string, reason string, rejected bigint"
+CRAWL_PAGES = "crawl_id bigint, pages bigint"
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType) -> DataFrame:
-    """Parquet files under ``landing_dir``, one file per micro-batch in arrival order."""
+    """Parquet files under ``landing_dir``; a micro-batch holds all that arrived since the last one."""
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", 1)
             .option("maxFileAge", "36500d")  # a file is new however old its time stamp
             .option("recursiveFileLookup", "true")
             .parquet(landing_dir))
 
 
-def _run(stream: DataFrame, batch_fn, checkpoint: str, wait: bool) -> StreamingQuery:
+def _run(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str, wait: bool) -> StreamingQuery:
     query = (stream.writeStream.foreachBatch(batch_fn)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -61,32 +60,61 @@ def _run(stream: DataFrame, batch_fn, checkpoint: str, wait: bool) -> StreamingQ
     return query
 
 
+# -- feed files -----------------------------------------------------------------------------------
+
+def _feed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return file_stream(spark, landing_dir, BOOK_FEED).select("*", F.col("_metadata.file_path").alias(PART))
+
+
+def _unseen(store: TableStore, batch: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of parts not yet listed in ``table``, and earlier parts of the same feed files."""
+    seen = store.read(table, LANDED)
+    rows = materialize(batch.join(seen, [RUN, PART], "left_anti"))
+    return rows, seen.join(rows.select(RUN).distinct(), RUN, "left_semi")
+
+
+def _load_records(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Feed rows as load records. Modes count the whole feed file, also parts that were loaded earlier."""
+    rows, counted = with_row_id(rows), None
+    paths = sorted({r[PART] for r in earlier.select(PART).collect()})  # parts of the files in hand
+    if paths:
+        before = rows.sparkSession.read.schema(BOOK_FEED).parquet(*paths).join(rows.select(RUN).distinct(), RUN, "left_semi")
+        counted = rows.select(BOOK_FEED.names).unionByName(before)
+    return conform_records(clean_values(impute_modes(rows, [RUN], counted=counted)))
+
+
 def start_feed_load(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
                     policy: str = "fixed", wait: bool = True) -> StreamingQuery:
-    """Merge each arriving feed file into the catalogue in ``store``; one commit per file."""
-    def load_file(batch: DataFrame, epoch: int) -> None:
-        if epoch in store.committed_meta("epoch"):
-            return  # committed before a restart; the checkpoint had not caught up
-        feed = with_row_id(batch)
-        records = with_load_order(conform_records(clean_records(feed, [RUN])), ["seq"])
-        apply_load(store, Upsert(records, store.read("book_catalogue"), policy), "seq",
-                   meta={"epoch": epoch})
+    """Merge the arriving feed files into the catalogue in ``store``, one commit for each.
 
-    return _run(file_stream(spark, landing_dir, BOOK_FEED), load_file, checkpoint, wait)
+    All parts of a feed file in a micro-batch form one run. Files are taken in order of their rows'
+    ``arrived_at``, then name. A part that comes later is merged then, cleaned with the whole file's modes.
+    """
+    def load_files(batch: DataFrame, _: int) -> None:
+        rows, earlier = _unseen(store, batch, "loaded_files")
+        files = rows.groupBy(RUN).agg(F.max("arrived_at").alias("at")).orderBy("at", RUN).collect()
+        for name, _at in files:  # few: one feed file for each crawl
+            mine = rows.where(F.col(RUN) == name)
+            records = with_load_order(_load_records(mine, earlier.where(F.col(RUN) == name)), ["seq"])
+            apply_load(store, Upsert(records.drop(PART), store.read("book_catalogue"), policy), "seq",
+                       extra_tables={"loaded_files": mine.select(RUN, PART).distinct()})
+
+    return _run(_feed_stream(spark, landing_dir), load_files, checkpoint, wait)
 
 
 def start_reject_counts(spark: SparkSession, landing_dir: str, store: TableStore,
                         checkpoint: str, wait: bool = True) -> StreamingQuery:
-    """Add each arriving file's reject counts per reason to the ``reject_counts`` table."""
-    def count_file(batch: DataFrame, epoch: int) -> None:
-        if epoch in store.committed_meta("epoch"):
+    """Add the arriving feed files' reject counts per reason to the ``reject_counts`` table."""
+    def count_files(batch: DataFrame, _: int) -> None:
+        rows, earlier = _unseen(store, batch, "counted_files")
+        if rows.isEmpty():
             return
-        judged = row_reason(conform_records(clean_records(with_row_id(batch), [RUN])))
+        judged = row_reason(_load_records(rows, earlier))
         counts = (judged.where(F.col("reason").isNotNull())
                   .groupBy(RUN, "reason").agg(F.count(F.lit(1)).alias("rejected")))
-        store.commit({"reject_counts": counts}, meta={"epoch": epoch})
+        store.commit({"reject_counts": counts, "counted_files": rows.select(RUN, PART).distinct()})
 
-    return _run(file_stream(spark, landing_dir, BOOK_FEED), count_file, checkpoint, wait)
+    return _run(_feed_stream(spark, landing_dir), count_files, checkpoint, wait)
 
 
 def reject_totals(store: TableStore) -> DataFrame:
@@ -96,55 +124,64 @@ def reject_totals(store: TableStore) -> DataFrame:
                                        F.count_distinct(RUN).alias("files"))
 
 
+# -- crawls ---------------------------------------------------------------------------------------
+
+def quiet_crawls(pages: DataFrame, idle_gap: timedelta) -> DataFrame:
+    """A stream of the crawls whose last page arrived more than ``idle_gap`` ago, in event time.
+
+    ``pages`` is a stream of (crawl_id, arrived_at) with a watermark on the arrival time. Each crawl keeps only
+    the time of its latest page; a timer fires when the watermark has passed it by the gap. A page that
+    comes after that starts a new timer, so its crawl is reported again.
+    """
+    gap = int(idle_gap.total_seconds() * 1000)
+
+    def watch(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            yield pd.DataFrame({"crawl_id": [key[0]]})
+            return
+        latest = max(int(some["at"].max()) for some in arrivals)
+        if state.exists:
+            latest = max(latest, state.get[0])
+        state.update((latest,))
+        state.setTimeoutTimestamp(max(latest + gap, state.getCurrentWatermarkMs() + 1))
+
+    # The time as a number as well: pandas would read the timestamp in the local time zone.
+    timed = pages.select("crawl_id", "arrived_at", F.unix_millis("arrived_at").alias("at"))
+    return timed.groupBy("crawl_id").applyInPandasWithState(
+        watch, "crawl_id bigint", "latest bigint", "append", GroupStateTimeout.EventTimeTimeout)
+
+
 def start_crawl_load(spark: SparkSession, landing_dir: str, crawls: DataFrame, store: TableStore,
                      checkpoint: str, idle_gap: timedelta = timedelta(hours=6),
                      policy: str = "fixed", wait: bool = True) -> StreamingQuery:
-    """Load crawls from a stream of fetched pages.
+    """Load crawls from a stream of fetched pages with their arrival times.
 
-    Each batch appends its fetches to the ``fetch_log`` table. A crawl is ready once the latest
-    fetch time seen exceeds its own last fetch by ``idle_gap`` (its pages stopped arriving);
-    ready crawls not yet loaded are loaded in start order. ``flush_crawls`` loads what is left
-    when the stream ends.
+    A crawl is loaded when no page of it has arrived for ``idle_gap`` of event time, and loaded again, with all
+    its pages, when late ones have arrived. Older records never replace those of a later crawl. The pages
+    are read from ``landing_dir``, which must keep them. ``flush_crawls`` loads what is left at the end.
     """
-    def take_batch(batch: DataFrame, epoch: int) -> None:
-        if epoch in store.committed_meta("epoch"):
-            return
-        fetches = materialize(batch)
-        progress = fetches.groupBy("crawl_id").agg(F.max("fetched_at").alias("last_fetched"))
-        newest = fetches.agg(F.max("fetched_at")).first()[0]
-        store.commit({"fetch_log": fetches, "crawl_progress": progress},
-                     meta={"epoch": epoch, "horizon": newest.isoformat() if newest else None})
-        _load_ready(store, crawls, idle_gap, policy)
-
-    return _run(file_stream(spark, landing_dir, PAGE_FETCHES), take_batch, checkpoint, wait)
-
-
-LOADED_CRAWLS = T.StructType([T.StructField("crawl_id", T.LongType())])
-CRAWL_PROGRESS = T.StructType([T.StructField("crawl_id", T.LongType()),
-                               T.StructField("last_fetched", T.TimestampNTZType())])
-
-
-def _load_ready(store: TableStore, crawls: DataFrame, idle_gap: timedelta | None,
-                policy: str) -> None:
-    """Load the crawls whose pages stopped arriving. Each batch reads the small per-batch
-    progress table (one row per crawl and batch), and the fetch log only for ready crawls."""
-    log = store.read("fetch_log", PAGE_FETCHES)
-    loaded = store.read("loaded_crawls", LOADED_CRAWLS)
-    last = (store.read("crawl_progress", CRAWL_PROGRESS).groupBy("crawl_id")
-            .agg(F.max("last_fetched").alias("_last")))
-    if idle_gap is not None:
-        horizons = [datetime.fromisoformat(h) for h in store.committed_meta("horizon") if h]
-        if not horizons:
-            return
-        last = last.where(F.col("_last") < F.lit(max(horizons) - idle_gap).cast("timestamp_ntz"))
-    ready = materialize(last.join(loaded, "crawl_id", "left_anti").select("crawl_id"))
-    if ready.isEmpty():
-        return
-    load_crawls(store, log.join(ready, "crawl_id", "left_semi"),
-                crawls.join(ready, "crawl_id", "left_semi"), policy,
-                extra_tables={"loaded_crawls": ready})
-
-
-def flush_crawls(store: TableStore, crawls: DataFrame, policy: str = "fixed") -> None:
-    """Load every crawl in the fetch log that is not loaded yet (end of stream)."""
-    _load_ready(store, crawls, None, policy)
+    pages = file_stream(spark, landing_dir, ARRIVED_PAGES).select(
+        "crawl_id", F.col("arrived_at").cast("timestamp").alias("arrived_at")).withWatermark("arrived_at", "0 seconds")
+
+    def load(batch: DataFrame, _: int) -> None:
+        _load_pages(store, landing_dir, crawls, policy, materialize(batch.distinct()))
+
+    return _run(quiet_crawls(pages, idle_gap), load, checkpoint, wait)
+
+
+def _load_pages(store: TableStore, landing_dir: str, crawls: DataFrame, policy: str, ready: DataFrame | None = None) -> None:
+    """Load the ``ready`` crawls (default: all) that have more pages now than when they were last loaded."""
+    pages = store.spark.read.schema(ARRIVED_PAGES).option("recursiveFileLookup", "true").parquet(landing_dir).drop("arrived_at")
+    counts = pages.groupBy("crawl_id").agg(F.count("*").alias("pages"))
+    if ready is not None:
+        counts = counts.join(ready, "crawl_id", "left_semi")
+    grown = materialize(counts.join(store.read("loaded_crawls", CRAWL_PAGES), ["crawl_id", "pages"], "left_anti"))
+    if not grown.isEmpty():
+        load_crawls(store, pages.join(grown, "crawl_id", "left_semi"), crawls.join(grown, "crawl_id", "left_semi"), policy,
+                    extra_tables={"loaded_crawls": grown}, in_parts=True)
+
+
+def flush_crawls(store: TableStore, landing_dir: str, crawls: DataFrame, policy: str = "fixed") -> None:
+    """Load every crawl with pages that aren't loaded yet (end of stream)."""
+    _load_pages(store, landing_dir, crawls, policy)
