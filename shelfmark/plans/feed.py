@@ -533,13 +533,37 @@ def publish_catalogue_jdbc(spark: SparkSession, data_dir: str, url: str | None =
     database server (local runs only; executors on other machines cannot reach it).
     """
     catalogue = run_feed_load(spark, data_dir, "fixed").read("book_catalogue")
-    if url is None:
-        url = f"jdbc:derby:memory:shelfmark_{uuid.uuid4().hex[:8]};create=true"
-        properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", **(properties or {})}
+    url, properties = _database(url, properties)
     jdbc.publish_table(spark, catalogue, url, "BOOK_STORE", properties)
     return jdbc.read_table(spark, url, "BOOK_STORE", properties)
 
 
+def _database(url: str | None, properties: dict[str, str] | None) -> tuple[str, dict[str, str] | None]:
+    """The given database, or a new in-memory one in the driver's JVM."""
+    if url is not None:
+        return url, properties
+    return (f"jdbc:derby:memory:shelfmark_{uuid.uuid4().hex[:8]};create=true",
+            {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", **(properties or {})})
+
+
+def publish_dead_letters_and_audit(spark: SparkSession, data_dir: str, url: str | None = None,
+                                   properties: dict[str, str] | None = None) -> DataFrame:
+    """Publish the dead-letter table and the audit log to relational tables and read both back.
+
+    One row for each stored row: ``table_name``, ``id``, and the other columns of both tables. For ``url`` see
+    ``publish_catalogue_jdbc``.
+    """
+    url, properties = _database(url, properties)
+    parts = []
+    for name, table, definition in (("load_errors", "BOOK_STORE_ERRORS", jdbc.BOOK_STORE_ERRORS),
+                                    ("load_audit", "BOOK_STORE_INSERT_LOG", jdbc.BOOK_STORE_INSERT_LOG)):
+        jdbc.publish_table(spark, read_table(spark, data_dir, name), url, table, properties, definition=definition)
+        stored = jdbc.read_table(spark, url, table, properties, definition)
+        parts.append(stored.withColumnRenamed(definition.id_column, "id").withColumn("table_name", F.lit(name)))
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return both.select("table_name", "id", *[c for c in both.columns if c not in ("table_name", "id")])
+
+
 def genre_kpis_after_load(feed_rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Clean a raw feed (each ``source_file`` one run), load it into ``catalogue`` under the
     fixed policy, and report genre figures of the result."""

@@ -2,12 +2,14 @@
 midway leaves nothing visible and can simply run again."""
 
 import uuid
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.plans.feed import apply_load, base_store, plan_feed_load
-from shelfmark.schemas import CATALOGUE
+from shelfmark.schemas import AUDIT_LOG, CATALOGUE, DEAD_LETTERS
 from shelfmark.sources import jdbc
 from shelfmark.sources.store import TableStore
 
@@ -39,6 +41,33 @@ def test_publish_replaces_contents_and_keeps_them_on_failure(spark):
         jdbc.publish_table(spark, broken, url, "BOOK_STORE", DERBY)
     back = sorted(tuple(r) for r in jdbc.read_table(spark, url, "BOOK_STORE", DERBY).collect())
     assert back == sorted(tuple(r) for r in second.collect())
+    names = spark.read.jdbc(url, "SYS.SYSTABLES", properties=DERBY).where("TABLETYPE = 'T'").collect()
+    assert [r.TABLENAME for r in names] == ["BOOK_STORE"]  # no staging table is left behind
+
+
+def test_tables_are_read_back_in_parallel(spark):
+    url = derby_url()
+    rows = spark.createDataFrame([(i * 10**9, "t", "g", "3", None, f"k{i}") for i in range(-20, 30)], CATALOGUE)
+    jdbc.publish_table(spark, rows, url, "BOOK_STORE", DERBY)
+    back = jdbc.read_table(spark, url, "BOOK_STORE", DERBY, split_rows=10)
+    assert back.select(F.spark_partition_id()).distinct().count() == 5
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_dead_letters_and_audit_come_back_exactly(spark, data_root, tmp_path):
+    from shelfmark.plans.feed import publish_dead_letters_and_audit
+
+    when = datetime(2024, 3, 31, 2, 30, 0, 123456)
+    errors = [(1, "x" * 9000, "", None, Decimal("0.00"), "k", "free", when), (2, None, None, None, None, None, None, when)]
+    audit = [(7, when, 3, "o'neil", None, None, None, None)]
+    spark.createDataFrame(errors, DEAD_LETTERS).write.parquet(f"{tmp_path}/load_errors.parquet")
+    spark.createDataFrame(audit, AUDIT_LOG).write.parquet(f"{tmp_path}/load_audit.parquet")
+    url = derby_url()
+    for _ in range(2):  # the second time replaces the contents
+        found = publish_dead_letters_and_audit(spark, str(tmp_path), url, DERBY).collect()
+    none = (None,) * 7
+    assert sorted(map(tuple, found)) == [("load_audit", 7, *none[:6], None, *audit[0][1:]),
+                                         ("load_errors", 1, *errors[0][1:], *none), ("load_errors", 2, *errors[1][1:], *none)]
 
 
 class FailingStore(TableStore):
