@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.common import table
@@ -169,12 +169,17 @@ def crowded_spans(slices: DataFrame, min_bytes: int) -> DataFrame:
     return found.select("anchor", "hash", F.array(F.struct("start", "end")).cast(SPANS).alias("spans"))
 
 
+def text_key() -> Column:
+    """Binary MD5 of the text."""
+    return F.unhex(F.md5("text")).alias("text_key")
+
+
 def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """text_key (MD5 of the text) and the spans of starts of repeated windows, for texts that have any.
+    """text_key (binary MD5 of the text) and the spans of starts of repeated windows, for texts that have any.
 
     NULL and empty texts, and texts under ``min_bytes`` bytes, have none. Repeated rows repeat each other.
     """
-    keyed = docs.where("text is not null").select(F.md5("text").alias("text_key"), "text")
+    keyed = docs.where("text is not null").select(text_key(), "text")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,8 +189,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
                 out = pd.DataFrame(np.concatenate(found, axis=1).T, columns=["start", "n", "anchor", "hash", "again"])
                 yield out.assign(text_key=np.repeat(part["text_key"].to_numpy(), [f.shape[1] for f in found]))
 
-    found = materialize(keyed.mapInPandas(cut, "text_key string, start int, n int, anchor bigint, hash bigint, again int")
-                        .groupBy("text_key", "start", "n", "anchor", "hash", "again").agg(F.count("*").alias("copies")))
+    # Only texts that occur again need their pieces counted; all others pass without a shuffle.
+    same = materialize(keyed.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1"))
+    every = materialize(keyed.mapInPandas(cut, "text_key binary, start int, n int, anchor bigint, hash bigint, again int"))
+    found = materialize(every.join(same, "text_key", "left_anti").withColumn("copies", F.lit(1).cast("bigint")).unionByName(
+        every.join(same, "text_key").distinct())) if not same.isEmpty() else every.withColumn("copies", F.lit(1).cast("bigint"))
     kinds = materialize(found.groupBy("anchor", "hash").agg(
         F.sum("copies").alias("copies"), F.max("again").alias("again"), F.min(F.struct("text_key", "start", "n")).alias("at")))
     shared = materialize(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).where(
@@ -250,7 +258,8 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     Every occurrence of a repeated string is removed. Where a cut splits a character, the kept text
     leaves that character out; the hash covers the exact bytes.
     """
-    spans = repeated_spans(docs, min_bytes).toDF("_key", "_spans")
+    # Written, so that its size is known: while it is small, the texts needn't be shuffled.
+    spans = materialize(repeated_spans(docs, min_bytes)).toDF("_key", "_spans")
 
     @F.pandas_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, text string")
     def keep(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -263,7 +272,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
                         kept.decode("utf-8", "ignore")))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
-    return (docs.join(spans, F.md5("text") == F.col("_key"), "left")
+    return (docs.join(spans, text_key() == F.col("_key"), "left")
             .withColumn("cut", keep("text", "_spans")).drop("_key", "_spans"))
 
 
