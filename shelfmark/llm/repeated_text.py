@@ -189,26 +189,26 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
                 out = pd.DataFrame(np.concatenate(found, axis=1).T, columns=["start", "n", "anchor", "hash", "again"])
                 yield out.assign(text_key=np.repeat(part["text_key"].to_numpy(), [f.shape[1] for f in found]))
 
-    # Only texts that occur again need their pieces counted; all others pass without a shuffle.
-    same = materialize(keyed.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1"))
     every = materialize(keyed.mapInPandas(cut, "text_key binary, start int, n int, anchor bigint, hash bigint, again int"))
-    found = materialize(every.join(same, "text_key", "left_anti").withColumn("copies", F.lit(1).cast("bigint")).unionByName(
-        every.join(same, "text_key").distinct())) if not same.isEmpty() else every.withColumn("copies", F.lit(1).cast("bigint"))
+    # Most anchors stand in one piece only; those pieces can't repeat and go no further.
+    often = materialize(every.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again"))
+                        .where("n > 1 or again = 1").select("anchor"))
+    found = materialize(every.join(often, "anchor", "left_semi").groupBy("text_key", "start", "n", "anchor", "hash", "again")
+                        .agg(F.count("*").alias("copies")))
     kinds = materialize(found.groupBy("anchor", "hash").agg(
         F.sum("copies").alias("copies"), F.max("again").alias("again"), F.min(F.struct("text_key", "start", "n")).alias("at")))
     shared = materialize(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).where(
         "kinds > 1 or again = 1"))
 
-    def slices(anchors: DataFrame) -> DataFrame:
-        """One copy of each piece with one of these anchors."""
-        wanted = (kinds.join(anchors.select("anchor"), "anchor", "left_semi").groupBy("at.text_key")
-                  .agg(F.collect_list(F.struct("at.start", "at.n", "anchor", "hash", "copies")).alias("parts")))
-        one = keyed.join(wanted.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(
-            F.first("text").alias("text"))
-        return (one.select("text_key", F.encode("text", "utf-8").alias("raw")).join(wanted, "text_key")
-                .select("raw", F.explode("parts").alias("p"))
-                .select("p.anchor", "p.hash", "p.copies",
-                        F.expr(f"substring(raw, p.start + 1, p.n + {min_bytes - 1})").alias("piece")))
+    # One copy of each piece with one of these anchors. The texts are shuffled once for all of them.
+    wanted = (kinds.join(shared, "anchor", "left_semi").groupBy("at.text_key")
+              .agg(F.collect_list(F.struct("at.start", "at.n", "anchor", "hash", "copies")).alias("parts")))
+    one = keyed.join(wanted.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(
+        F.first("text").alias("text"))
+    slices = materialize(one.select("text_key", F.encode("text", "utf-8").alias("raw")).join(wanted, "text_key")
+                         .select("raw", F.explode("parts").alias("p"))
+                         .select("p.anchor", "p.hash", "p.copies",
+                                 F.expr(f"substring(raw, p.start + 1, p.n + {min_bytes - 1})").alias("piece")))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size, last = [], 0, None
@@ -228,11 +228,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         if held:
             yield result()
 
-    compared = (slices(shared.where(F.col("kinds") <= CROWD)).drop("copies").repartition("anchor").sortWithinPartitions("anchor")
+    crowded = materialize(shared.where(F.col("kinds") > CROWD).select("anchor"))
+    compared = (slices.join(crowded, "anchor", "left_anti").drop("copies").repartition("anchor").sortWithinPartitions("anchor")
                 .mapInPandas(search, f"anchor bigint, hash bigint, spans {SPANS}"))
-    crowded = shared.where(F.col("kinds") > CROWD)
     if not crowded.isEmpty():
-        compared = compared.unionByName(crowded_spans(materialize(slices(crowded)), min_bytes))
+        compared = compared.unionByName(crowded_spans(slices.join(crowded, "anchor", "left_semi"), min_bytes))
     whole = F.expr("array(named_struct('start', 0, 'end', at.n))")
     verdicts = materialize(
         compared.where("size(spans) > 0").join(kinds.where("copies = 1").select("anchor", "hash"), ["anchor", "hash"])
