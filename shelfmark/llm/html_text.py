@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.common import table
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
+# A quote counts only after an equals sign, and a tag ends before the next "<" outside quotes. No part is read twice.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)"
+                   r"((?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^<>])*+)>|[^<]+|<", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"\s+")
 # Elements whose content is not read as markup.
@@ -76,6 +78,7 @@ def read_page(page: str | None, keep: set[int] | None = None) -> tuple[list, lis
     never furniture; by default these are the ones that hold the page's article."""
     events, sections, stack, at, skip = [], [("html", 0)], [("html", 0)], 0, 0
     places, beside, articles, opened, size, shown = [0], [False], [], [], 0, 0
+    unclosed = Counter(["html"])  # tags on the stack
     page = page or ""
     while at < len(page):
         place = at
@@ -92,8 +95,9 @@ def read_page(page: str | None, keep: set[int] | None = None) -> tuple[list, lis
         if close:
             if tag in BLOCKS and not skip:
                 events.append((tag, "", stack[-1][1]))
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0) if unclosed[tag] else 0
             if depth:
+                unclosed.subtract(t for t, _ in stack[depth:])
                 del stack[depth:], places[depth:], beside[depth:]
                 while opened and opened[-1][0] >= depth:
                     opened.pop()[1].end = size
@@ -106,13 +110,14 @@ def read_page(page: str | None, keep: set[int] | None = None) -> tuple[list, lis
             at = end.end() if end else len(page)
             continue
         names = {n.replace("_", "-").rstrip("-0123456789") for x in NAMES.findall(attrs) for n in "".join(x).lower().split()}
-        inside = any(t in ("article", "main") for t, _ in stack)
+        inside = bool(opened)
         if tag in VOID or attrs.endswith("/") and tag not in BLOCKS:
             if not skip:
                 events.append((tag, " ", stack[-1][1]))
             continue
         if tag in BLOCKS and tag not in SECTIONS and stack[-1][0] == tag and tag in ("p", "li"):
             stack.pop(), places.pop(), beside.pop()
+            unclosed[tag] -= 1
         section = stack[-1][1]
         if tag in SECTIONS and not skip:
             sections.append((tag, section))
@@ -123,6 +128,7 @@ def read_page(page: str | None, keep: set[int] | None = None) -> tuple[list, lis
             articles.append(Article(size, places[1:] if skip else [], beside[-1]))
             opened.append((len(stack), articles[-1]))
         stack.append((tag, section))
+        unclosed[tag] += 1
         places.append(place)
         beside.append(beside[-1] or tag == "aside" or bool(names & COMMENT_NAMES))
         if not skip and tag not in ("body", "html", "article", "main") and place not in (keep or ()) and (
@@ -174,11 +180,14 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             out.append(s)
         return out
 
-    held = {e[2] for e in events[region[0]:region[1] + 1] if not e[0] and e[1].strip()}
-    common = set.intersection(*(set(above(s)) for s in held))
-    top = max(common)
+    # Sections are numbered in page order, so the first and the last one's common section holds all between.
+    held = [e[2] for e in events[region[0]:region[1] + 1] if not e[0] and e[1].strip()]
+    top = max(set(above(min(held))) & set(above(max(held))))
     chosen = next((s for s in above(top) if sections[s][0] in ("article", "main")), top)
-    inside = {s for s in range(len(sections)) if chosen in above(s)}
+    inside = {chosen}
+    for s in range(chosen + 1, len(sections)):
+        if sections[s][1] in inside:
+            inside.add(s)
     blocks = [[]]
     for tag, text, section in events:
         if tag in BLOCKS:
@@ -193,9 +202,12 @@ def extract_text(pages: DataFrame, train_rows: int = 500) -> DataFrame:
     """page_id, url, text and n_chars of every page.
 
     NULL or empty html, and pages without words, give an empty text. Weights come from at most
-    ``train_rows`` pages, chosen by a hash of their html; all pages are extracted whole.
+    ``train_rows`` different pages, chosen by a hash of their html; all pages are extracted whole.
     """
-    sample = pages.where("html is not null").orderBy(F.xxhash64("html"), "html").select("html").limit(train_rows)
+    # Hashes choose the pages, so that only these pages' html is sent, not the first of every task.
+    hashed = pages.where("html is not null").select("html", F.xxhash64("html").alias("h"))
+    last = hashed.select("h").distinct().orderBy("h").limit(train_rows).agg(F.max("h")).first()[0]
+    sample = hashed.where(F.col("h") <= F.lit(last)).distinct().orderBy("h", "html")
     weights = learn_weights([r[0] for r in sample.collect()])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,5 +1,7 @@
 """Page, url, vector and mixing operators against brute force and hand-made rows."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -44,6 +46,18 @@ def test_a_closed_icon_hides_no_text():
     assert html_text.main_text(page, {"p": -0.1}) == "Before after\nNext words"
 
 
+def test_apostrophes_outside_quotes_hide_no_text():
+    page = "<article><p title=o'neil>One</p><p>Two</p><p>It's three</p><p title='a > b'>Four</p></article>"
+    assert html_text.main_text(page, {}) == "One\nTwo\nIt's three\nFour"
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<!", "<div>text ", "</b>", "<a x='", '<p class="', "<div><i>text</b>"])
+def test_broken_pages_take_linear_time(broken):
+    started = time.process_time()
+    html_text.main_text("<article>Words" + broken * (1_000_000 // len(broken)), {})
+    assert time.process_time() - started < 20
+
+
 def test_blocks_reach_aliases_but_not_allowed_pages(make):
     link = '<link rel="canonical" href="{}">'
     rows = [(1, "http://a.example.org/es/1", link.format("https://b.net/x")), (2, "http://b.net/x?q=1", ""),
