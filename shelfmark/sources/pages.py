@@ -126,10 +126,10 @@ def detail_lookup(links: DataFrame, fetches: DataFrame) -> DataFrame:
             .withColumn("fetched", F.col("fetch_status").isNotNull()))
 
 
-def parsed_pages(fetches: DataFrame) -> DataFrame:
-    """The five book fields of every status-200 page and whether all were found."""
-    ok = fetches.where(F.col("status") == 200).select("fetch_id", "html")
-    fields = ok.select("fetch_id", _book_fields_udf("html").alias("f")).select("fetch_id", "f.*")
+def parsed_pages(fetches: DataFrame, keep: tuple[str, ...] = ("fetch_id",)) -> DataFrame:
+    """The five book fields of every status-200 page and whether all were found, with the columns ``keep``."""
+    ok = fetches.where(F.col("status") == 200).select(*keep, "html")
+    fields = ok.select(*keep, _book_fields_udf("html").alias("f")).select(*keep, "f.*")
     complete = F.lit(True)
     for c in BOOK_FIELD_TYPE.names:
         complete = complete & F.col(c).isNotNull()
