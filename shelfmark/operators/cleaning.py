@@ -138,7 +138,7 @@ def conform_records(clean: DataFrame) -> DataFrame:
                         ups.alias("ups"), reason.alias("reason"))
 
 
-def row_reason(conformed: DataFrame, policy_rating_check: bool = False) -> DataFrame:
+def row_reason(conformed: DataFrame) -> DataFrame:
     """Add the fixed-policy verdict of each load record: ``reason`` and stored ``ratings``.
 
     The reason is the conform reason if set, else 'key_null' without a key, else
@@ -150,8 +150,3 @@ def row_reason(conformed: DataFrame, policy_rating_check: bool = False) -> DataF
         F.when(F.col("ups").isNull(), F.lit("key_null")),
         F.when(~tx.price_positive("price"), F.lit("price_not_positive")))
     return conformed.withColumn("reason", reason).withColumn("ratings", tx.map_rating_fixed("ratings"))
-
-
-def conform_feed(feed: DataFrame, run_cols: Sequence[str] = (RUN_COL,)) -> DataFrame:
-    """Raw feed rows to load records: clean per run, then conform."""
-    return conform_records(clean_records(feed, run_cols))

@@ -8,7 +8,7 @@ Here the fetch log is a table, and the same walk is a set of joins:
 2. ``used_listings``  - the prefix N = 1..K of successful pages (anti-join and minimum);
 3. ``listing_links``  - links read from each used page (Arrow-batched Python), one row per link;
 4. ``detail_lookup``  - per link, the detail fetch of the same crawl and address;
-5. ``parsed_pages``   - the five fields of every successfully fetched page, parsed once;
+5. ``parsed_pages``   - the five fields of every page that a link leads to, parsed once;
 6. ``book_records``   - links joined to their parsed page; a link without a readable page
                         becomes an ``extract_failed`` record.
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.functions import html as H
+from shelfmark.session import small_side
 
 # The page reader travels with the tasks (pickled by value), so executors need no installed copy
 # of this package.
@@ -149,12 +150,13 @@ def book_records(fetches: DataFrame, crawls: DataFrame,
     A link whose page was never fetched successfully, or lacks a field, gives a record with all
     five fields NULL and reason 'extract_failed'.
     """
-    links = detail_lookup(listing_links(fetches, crawls, listings), fetches)
-    # Pages are parsed where they are read (a narrow map over status-200 rows); only the small
-    # parsed fields take part in the join, never the html.
+    # Links are written once: their page ids then keep every page no link leads to out of the parser.
+    # Parsing html costs far more than the shuffle this needs when the ids are too many to broadcast.
+    links = small_side(detail_lookup(listing_links(fetches, crawls, listings), fetches))
+    linked = fetches.join(links.where("fetch_id is not null").select("fetch_id"), "fetch_id", "left_semi")
     # Links without a page are spread by address, as NULL keys would all fall into one partition.
     spread = F.when(F.col("fetch_id").isNull(), F.xxhash64("crawl_id", "url", "seq")).otherwise(F.lit(0).cast("bigint"))
-    pages = parsed_pages(fetches).withColumnRenamed("fetch_id", "_page").withColumn("_zero", F.lit(0).cast("bigint"))
+    pages = parsed_pages(linked).withColumnRenamed("fetch_id", "_page").withColumn("_zero", F.lit(0).cast("bigint"))
     joined = links.withColumn("_spread", spread).join(
         pages, (F.col("fetch_id") == F.col("_page")) & (F.col("_spread") == F.col("_zero")), "left")
     failed = F.col("complete").isNull() | ~F.col("complete")

@@ -36,3 +36,10 @@ def test_plan_shape(spark, data_root, name):
 def test_feed_scan_prunes_columns(spark, data_root):
     plan = plan_text(feed.sanitize_titles(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<seq:bigint,title:string>" in plan
+
+
+def test_only_linked_pages_are_parsed(spark, data_root):
+    """The semi-join on page ids runs below the Python step, so other pages never reach it."""
+    plan = crawl.extract_book_records(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    parser = plan.index("ArrowEvalPython")
+    assert "LeftSemi" not in plan[:parser] and "LeftSemi" in plan[parser:]
