@@ -39,8 +39,11 @@ FURNITURE_NAMES = {
     "main-navigation", "nav-bar", "nav-links", "nav-menu", "newsletter-form", "newsletter-signup", "page-footer",
     "post-navigation", "related-articles", "related-links", "related-posts", "share-bar", "share-buttons",
     "share-links", "sidebar-widget", "site-footer", "site-nav", "site-navigation", "social-icons",
-    "social-links", "social-share", "sponsored-content", "widget-area"}
-COMMENT_NAMES = {"comment", "comments", "comment-list", "comments-area"}
+    "social-links", "social-share", "sponsored-content", "widget-area",
+    "cookie-message", "discussion-thread", "disqus", "disqus-thread", "gdpr", "gdpr-banner", "gdpr-notice",
+    "reader-comments", "replies", "respond", "responses", "site-notice", "top-bar", "topbar", "topnav", "user-comments"}
+COMMENT_NAMES = {"comment", "comments", "comment-list", "comments-area", "discussion-thread", "disqus", "disqus-thread",
+                 "reader-comments", "replies", "respond", "responses", "user-comments"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SECTIONS = {"article", "main", "section", "div", "body", "html", "td"}
 BLOCKS = SECTIONS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "table", "tr", "th", "pre",

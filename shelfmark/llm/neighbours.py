@@ -46,25 +46,26 @@ def search(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray,
              for j in range(8)]
     words, out = codes.view(np.uint64)[:, 0], []
     for qid, vec, code in zip(query_ids, q, asked):
-        seen, score = np.zeros(len(x), bool), np.full(len(x), -np.inf)
-        far = np.bitwise_count(words ^ code.view(np.uint64)[0]) if len(x) else words
+        # Only codes that the index lists for a probed byte are compared with the query's.
+        far, score = np.full(len(x), 255, np.uint8), np.full(len(x), -np.inf)
+
+        def rate(within: float) -> None:
+            new = np.flatnonzero((far <= within) & np.isneginf(score) & (ids != qid))
+            score[new] = (x[new] * vec).sum(axis=1)
+
         radius = 7
         for t in range(9):
-            hit = np.zeros(len(x), bool)
-            for j in range(8):
-                for value in np.flatnonzero(BYTE_DISTANCE[code[j]] == t):
-                    hit[lists[j][value]] = True
-            seen |= hit
-            new = np.flatnonzero(seen & (far <= min(radius, 8 * t + 7)) & np.isneginf(score) & (ids != qid))
-            score[new] = (x[new] * vec).sum(axis=1)
+            hit = np.concatenate([lists[j][v] for j in range(8) for v in np.flatnonzero(BYTE_DISTANCE[code[j]] == t)])
+            hit = hit[far[hit] == 255]
+            far[hit] = np.bitwise_count(words[hit] ^ code.view(np.uint64)[0])
+            rate(min(radius, 8 * t + 7))
             done = np.flatnonzero(score > -np.inf)
             if len(done) >= k:
                 kth = -np.partition(-score[done], k - 1)[k - 1]
                 angle = np.arccos(np.clip(kth / (np.linalg.norm(vec) * longest), -1, 1))
                 radius = 64 * angle / np.pi + margin
                 if radius <= 8 * t + 7:
-                    new = np.flatnonzero(seen & (far <= radius) & np.isneginf(score) & (ids != qid))
-                    score[new] = (x[new] * vec).sum(axis=1)
+                    rate(radius)
                     break
             else:
                 radius = 8 * t + 15

@@ -41,6 +41,13 @@ def test_comments_in_articles_stay_out():
     assert html_text.main_text(page, {}) == "A text of quite a few words that is the page's own"
 
 
+@pytest.mark.parametrize("name", ["id='disqus_thread'", "class='gdpr'", "class=topbar", "class='box responses'"])
+def test_comments_notices_and_menus_in_or_beside_the_article_stay_out(name):
+    other = f"<div {name}><p>Other words</p></div>"
+    page = f"<body>{other}<article>{other}<p>A text of quite a few words</p>{other}</article>{other}</body>"
+    assert html_text.main_text(page, {}) == "A text of quite a few words"
+
+
 def test_a_closed_icon_hides_no_text():
     page = "<article><p>Before <svg class='icon' viewBox='0 0 1 1'/>after</p><p>Next <svg><text>x</text></svg>words</p></article>"
     assert html_text.main_text(page, {"p": -0.1}) == "Before after\nNext words"
