@@ -96,7 +96,11 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, train_rows: int =
     width, total, squared = most
     fine = fine.where(F.size("v") == width)
     longest = float(np.sqrt(squared))
-    x = np.array([r[0] for r in fine.orderBy(F.xxhash64("vec_id"), "vec_id").limit(train_rows).select("v").collect()])
+    # Hashes choose the rows, so that only their vectors are sent, not the first of every task.
+    hashed = fine.select("vec_id", "v", F.xxhash64("vec_id").alias("h"))
+    last = hashed.select("h").orderBy("h").limit(train_rows).agg(F.max("h")).first()[0]
+    sample = hashed.where(F.col("h") <= F.lit(last)).orderBy("h", "vec_id").limit(train_rows)
+    x = np.array([r[0] for r in sample.select("v").collect()])
     rotation = learn_rotation(np.hstack([x, np.sqrt(np.maximum(0, squared - (x ** 2).sum(axis=1)))[:, None]]))
     shards, blocks = -(-total // shard_rows), -(-total // every // block_rows) or 1
     spread = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
