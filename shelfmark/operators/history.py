@@ -1,7 +1,7 @@
 """Books over time: versions of a book's record, each shop's latest offer, and prices out of line.
 
 All functions take accepted load records, one row for each delivery of a book. A book with a very large
-share of the rows is aggregated before it is shuffled, and its history is compared across partitions.
+share of the rows is aggregated before it is shuffled.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.merge import VALUE_COLS
-from shelfmark.operators.ordering import running_count_before, with_previous
+from shelfmark.operators.ordering import running_count_before
 from shelfmark.session import materialize
 
 
@@ -20,16 +20,19 @@ def versions(records: DataFrame) -> DataFrame:
     ``records`` hold ``ups``, the values, ``started_at`` and ``seq``. Of a book's records with one start
     time, that with the largest seq counts. NULL equals NULL. A version is valid from its first start time to
     that of the next version (``valid_to``, NULL for the newest); ``last_seen`` is its last start time.
+
+    After the first aggregation a book has at most one row for each crawl, so a window holds all of them. The
+    windows share one shuffle by book.
     """
-    states = materialize(records.groupBy("ups", "started_at")
-                         .agg(F.max_by(F.struct(*VALUE_COLS), "seq").alias("record")))
-    compared = with_previous(states, [F.col("started_at")], ["ups"], ["started_at", "record"])
-    changes = materialize(compared.where(~F.col("record").eqNullSafe(F.col("previous.record"))
-                                         | F.col("previous").isNull())
-                          .select("ups", "record", "started_at", F.col("previous.started_at").alias("seen_before")))
-    followed = with_previous(changes, [F.col("started_at").desc()], ["ups"], ["started_at", "seen_before"], "next")
-    ends = states.groupBy("ups").agg(F.max("started_at").alias("end"))
-    return followed.join(ends, "ups").select(
+    states = records.groupBy("ups", "started_at").agg(F.max_by(F.struct(*VALUE_COLS), "seq").alias("record"))
+    book = Window.partitionBy("ups").orderBy("started_at")
+    compared = states.select(
+        "*", F.lag(F.struct("started_at", "record")).over(book).alias("previous"),
+        F.max("started_at").over(book.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("end"))
+    changes = compared.where(F.col("previous").isNull() | ~F.col("record").eqNullSafe(F.col("previous.record"))).select(
+        "ups", "record", "started_at", F.col("previous.started_at").alias("seen_before"), "end")
+    followed = changes.withColumn("next", F.lead(F.struct("started_at", "seen_before")).over(book))
+    return followed.select(
         "ups", "record.*", F.col("started_at").alias("valid_from"),
         F.coalesce("next.seen_before", "end").alias("last_seen"), F.col("next.started_at").alias("valid_to"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.history import misread_prices, offers, versions
 from shelfmark.operators.ordering import with_previous
+from shelfmark.session import checkpoint_dir
 
 SCHEMA = ("ups string, title string, genre string, ratings string, price decimal(7,2), started_at timestamp_ntz, "
           "seq bigint, site string")
@@ -53,6 +54,20 @@ def test_versions(spark, rows):
     assert versions(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def _tables_written(spark):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir(spark)}/materialized")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return len(files.listStatus(folder)) if files.exists(folder) else 0
+
+
+def test_versions_are_found_in_two_shuffles(spark, rows):
+    """One for the records of a crawl, one for the book's history; nothing is written in between."""
+    before = _tables_written(spark)
+    plan = versions(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2 and "Exchange rangepartitioning(" not in plan
+    assert _tables_written(spark) == before
+
+
 def test_previous_row_crosses_partitions(spark):
     rows = [(None if i % 3 == 0 else "hot", i) for i in range(600)] + [("alone", 1)]
     df = spark.createDataFrame(rows, "g string, i int").repartition(5)
