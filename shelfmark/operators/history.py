@@ -90,16 +90,19 @@ def genre_price_index(history: DataFrame) -> DataFrame:
     A version adds one row where it begins to hold and one where it ends, not one for each month.
     """
     month = lambda c: F.months_between(F.trunc(c, "month"), F.lit("1970-01-01")).cast("int")
-    held = materialize(history.select("ups", "genre", "price", month("valid_from").alias("start"), month("valid_to").alias("stop"))
-                       .where("stop is null or stop > start"))
-    last = history.agg(month(F.max("valid_from")).alias("last"))  # one row
-    before = held.where("stop is not null").select("ups", F.col("stop").alias("start"), F.col("price").alias("old"))
+    # Versions that hold at a month's end, each with the price held before; a book's versions leave no gaps.
+    book = Window.partitionBy("ups").orderBy("valid_from")
+    held = materialize(
+        history.select("ups", "valid_from", "genre", "price", month("valid_from").alias("start"), month("valid_to").alias("stop"))
+        .where("stop is null or stop > start").withColumn("old", F.lag("price").over(book))
+        .select("genre", "price", "old", "start", "stop"))
+    last = held.agg(F.max("start").alias("last"))  # one row
     both = F.col("price").isNotNull() & F.col("old").isNotNull()
     known = F.col("price").isNotNull().cast("int")
     # Each event changes the number of books held unchanged from then on (``more``), or counts once.
     event = lambda at, more, once, log: F.struct(at.alias("at"), more.alias("more"), once.alias("once"), log.alias("log"))
     none = F.lit(0)
-    events = held.join(before, ["ups", "start"], "left").select("genre", F.inline(F.array(
+    events = held.select("genre", F.inline(F.array(
         event(F.col("start"), none, both.cast("int"), F.when(both, F.log(F.col("price").cast("double") / F.col("old").cast("double"))).otherwise(F.lit(0.0))),
         event(F.col("start") + 1, known, none, F.lit(0.0)),
         event(F.col("stop"), -known, none, F.lit(0.0))))).where("at is not null")

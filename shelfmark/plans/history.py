@@ -37,9 +37,10 @@ def dated(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame:
     return records.join(crawls, "crawl_id")
 
 
-def misread(records: DataFrame) -> DataFrame:
-    """Accepted records whose price is far from their book's usual price; copies of a row count once."""
-    priced = records.where("price is not null").select("seq", RUN, "ups", "raw_price", "price")
+def misread(records: DataFrame, *kept: str) -> DataFrame:
+    """Accepted records whose price is far from their book's usual price, with the columns ``kept``; copies of a
+    row count once."""
+    priced = records.where("price is not null").select("seq", "ups", "price", *kept)
     return history.misread_prices(materialize(priced.dropDuplicates(["seq"])))
 
 
@@ -57,14 +58,14 @@ def offers_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def misread_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted prices at least ten times above or below the book's usual price. Cleaning keeps only digits and
     dots, so '12,50' is read as 1250."""
-    return misread(accepted_records(spark, data_dir)).select("seq", RUN, "ups", "raw_price", "price", "usual_price")
+    return misread(accepted_records(spark, data_dir), RUN, "raw_price").select("seq", RUN, "ups", "raw_price", "price", "usual_price")
 
 
 def genre_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month how prices develop in each genre, over the same books and without misread prices."""
     records = accepted_records(spark, data_dir)
     fine = records.join(materialize(misread(records).select("seq")), "seq", "left_anti")
-    return history.genre_price_index(materialize(history.versions(dated(spark, data_dir, fine))))
+    return history.genre_price_index(history.versions(dated(spark, data_dir, fine)))
 
 
 def superseded_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators.history import misread_prices, offers, versions
+from shelfmark.operators.history import genre_price_index, misread_prices, offers, versions
 from shelfmark.operators.ordering import with_previous
 from shelfmark.session import checkpoint_dir
 
@@ -68,6 +68,20 @@ def test_versions_are_found_in_two_shuffles(spark, rows):
     assert _tables_written(spark) == before
 
 
+def test_price_index_writes_one_table(spark, rows):
+    """The history feeds the index directly: only what holds at a month's end is written."""
+    before = _tables_written(spark)
+    found = {(r.genre, r.month): r.matched for r in genre_price_index(versions(spark.createDataFrame(rows, SCHEMA))).collect()}
+    assert _tables_written(spark) == before + 1
+    last = {}
+    for r in sorted(rows, key=lambda r: (r[5], r[6])):
+        last[r[0], r[5].month] = r[4]
+    held = lambda book, month: next((last[book, m] for m in range(month, 0, -1) if (book, m) in last), None)
+    for month in (1, 2):
+        want = sum(held(b, month) is not None and held(b, month - 1) is not None for b in {r[0] for r in rows})
+        assert found["g", dt.date(2024, month, 1)] == want
+
+
 def test_previous_row_crosses_partitions(spark):
     rows = [(None if i % 3 == 0 else "hot", i) for i in range(600)] + [("alone", 1)]
     df = spark.createDataFrame(rows, "g string, i int").repartition(5)
