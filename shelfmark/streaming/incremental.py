@@ -28,10 +28,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfmark.operators.cleaning import clean_values, conform_records, impute_modes, row_reason
 from shelfmark.operators.merge import Upsert, with_load_order
+from shelfmark.operators.ordering import number_rows
 from shelfmark.plans.crawl import load_crawls
-from shelfmark.plans.feed import apply_load
+from shelfmark.plans.feed import apply_runs
 from shelfmark.schemas import ARRIVED_PAGES, BOOK_FEED
-from shelfmark.session import materialize
+from shelfmark.session import materialize, small_side
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import with_row_id
 
@@ -68,7 +69,7 @@ def _feed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _unseen(store: TableStore, batch: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """The rows of parts not yet listed in ``table``, and earlier parts of the same feed files."""
-    seen = store.read(table, LANDED)
+    seen = small_side(store.read(table, LANDED))
     rows = materialize(batch.join(seen, [RUN, PART], "left_anti"))
     return rows, seen.join(rows.select(RUN).distinct(), RUN, "left_semi")
 
@@ -76,7 +77,7 @@ def _unseen(store: TableStore, batch: DataFrame, table: str) -> tuple[DataFrame,
 def _load_records(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     """Feed rows as load records. Modes count the whole feed file, also parts that were loaded earlier."""
     rows, counted = with_row_id(rows), None
-    paths = sorted({r[PART] for r in earlier.select(PART).collect()})  # parts of the files in hand
+    paths = sorted({r[PART] for r in earlier.select(PART).distinct().collect()})  # parts of the files in hand
     if paths:
         before = rows.sparkSession.read.schema(BOOK_FEED).parquet(*paths).join(rows.select(RUN).distinct(), RUN, "left_semi")
         counted = rows.select(BOOK_FEED.names).unionByName(before)
@@ -85,19 +86,26 @@ def _load_records(rows: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def start_feed_load(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
                     policy: str = "fixed", wait: bool = True) -> StreamingQuery:
-    """Merge the arriving feed files into the catalogue in ``store``, one commit for each.
+    """Merge the arriving feed files into the catalogue in ``store``, one after another.
 
     All parts of a feed file in a micro-batch form one run. Files are taken in order of their rows'
     ``arrived_at``, then name. A part that comes later is merged then, cleaned with the whole file's modes.
+
+    The files of a micro-batch are merged and committed together, so many small files cost no more than one
+    large file. Each still gets its audit row, and ``catalogue_after`` reads the catalogue it left.
     """
     def load_files(batch: DataFrame, _: int) -> None:
         rows, earlier = _unseen(store, batch, "loaded_files")
-        files = rows.groupBy(RUN).agg(F.max("arrived_at").alias("at")).orderBy("at", RUN).collect()
-        for name, _at in files:  # few: one feed file for each crawl
-            mine = rows.where(F.col(RUN) == name)
-            records = with_load_order(_load_records(mine, earlier.where(F.col(RUN) == name)), ["seq"])
-            apply_load(store, Upsert(records.drop(PART), store.read("book_catalogue"), policy), "seq",
-                       extra_tables={"loaded_files": mine.select(RUN, PART).distinct()})
+        rows = rows.where(F.col(RUN).isNotNull())
+        done = store.read("load_audit").agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+        arrived = rows.groupBy(RUN).agg(F.max("arrived_at").alias("at"))
+        files = small_side(number_rows(arrived, ["at", RUN], (), "n").select(RUN, (F.col("n") + done).alias("log_id")))
+        count = files.count()
+        if not count:
+            return
+        records = with_load_order(_load_records(rows, earlier).join(files, RUN), ["log_id", "seq"])
+        apply_runs(store, Upsert(records.drop(PART, RUN, "arrived_at"), store.read("book_catalogue"), policy),
+                   range(done + 1, done + count + 1), {"loaded_files": rows.select(RUN, PART).distinct()})
 
     return _run(_feed_stream(spark, landing_dir), load_files, checkpoint, wait)
 

@@ -4,6 +4,7 @@ import uuid
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from shelfmark.plans.feed import catalogue_after
 from shelfmark.schemas import ARRIVED_PAGES, BOOK_FEED, CATALOGUE
 from shelfmark.session import checkpoint_dir
 from shelfmark.sources.store import TableStore
@@ -42,6 +43,28 @@ def test_later_arrival_wins_and_restart_adds_nothing(spark):
     assert len(store.commits()) == commits
 
 
+def test_files_loaded_together_equal_files_loaded_one_by_one(spark):
+    """Many files in one micro-batch take one commit, and leave the same trail as one load for each."""
+    work, day = f"{checkpoint_dir(spark)}/stream-{uuid.uuid4().hex[:8]}", datetime(2024, 1, 1)
+    catalogue = spark.createDataFrame([(5, "Old", "Poetry", "3", Decimal("9.00"), "k1"), (7, "Kept", None, "1", None, "k0")], CATALOGUE)
+    one, many = (TableStore(spark, f"{work}/{name}", {"book_catalogue": catalogue}) for name in ("one", "many"))
+    files = [[feed_row(10 * n + i, n, f"Title {n}", "Two", price, f"k{key}", day + timedelta(days=(5 * n) % 7))
+              for i, (key, price) in enumerate(((1 + n % 2, "£2.00"), (n, f"£{n}.50"), (n, "free"), (3, "£0.00")))]
+             for n in range(1, 4)]
+    rows = lambda df: sorted(map(tuple, df.drop("insert_time", "error_date").collect()), key=str)
+    after = []
+    for file in sorted(files, key=lambda f: f[0][-1]):
+        land(spark, file, f"{work}/by-one/{file[0][1]}")
+        S.start_feed_load(spark, f"{work}/by-one", one, f"{work}/cp-one")
+        after.append(rows(one.read("book_catalogue")))
+    land(spark, sum(files, []), f"{work}/together/x")
+    S.start_feed_load(spark, f"{work}/together", many, f"{work}/cp-many")
+    assert len(many.commits()) == 1 and len(one.commits()) == 3
+    assert [rows(catalogue_after(many, n)) for n in range(1, 4)] == after == [rows(catalogue_after(one, n)) for n in range(1, 4)]
+    for table in ("load_audit", "load_errors"):
+        assert rows(many.read(table)) == rows(one.read(table))
+
+
 def test_reject_counts_per_reason(spark):
     work = f"{checkpoint_dir(spark)}/stream-{uuid.uuid4().hex[:8]}"
     store = TableStore(spark, f"{work}/store")
