@@ -169,14 +169,14 @@ def _triangle(df: DataFrame, centred: Callable[[np.ndarray], np.ndarray], width:
         for batch in batches:
             if len(batch):
                 factor = np.linalg.qr(np.vstack([factor, centred(_matrix(batch["x"]))]), mode="r")
-        yield pd.DataFrame({"x": list(factor)})
+        yield pd.DataFrame({"x": pd.Series(list(factor), dtype=object)})  # without a row, too
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         factor = np.zeros((0, width))
         for batch in batches:
             if len(batch):
                 factor = np.linalg.qr(np.vstack([factor, _matrix(batch["x"])]), mode="r")
-        yield pd.DataFrame({"x": list(factor)})
+        yield pd.DataFrame({"x": pd.Series(list(factor), dtype=object)})  # without a row, too
 
     rows = df.select("x").mapInPandas(run, "x array<double>").repartition(16).mapInPandas(merge, "x array<double>")
     parts = np.array([r.x for r in rows.collect()]).reshape(-1, width)
