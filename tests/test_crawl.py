@@ -7,6 +7,8 @@ import html as htmllib
 import uuid
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from shelfmark.plans import crawl as C
 from shelfmark.schemas import CRAWL_RUNS, PAGE_FETCHES
 from shelfmark.session import checkpoint_dir
@@ -136,3 +138,16 @@ def test_listing_scan_gaps_and_odd_addresses(spark):
     f, c = frames(spark, fetches, [1, 2, 3])
     used = sorted((r.crawl_id, r.page_num) for r in P.used_listings(P.listing_pages(f, c)).collect())
     assert used == [(1, 1), (1, 2), (1, 3), (3, 1)]
+
+
+def test_pages_of_one_file_are_read_by_many_tasks(spark):
+    """Reading html is the costly step, so neither one file nor small partitions may leave it to a few tasks."""
+    fetches, crawls = frames(spark, [(c, f"{BASE}catalogue/page-1.html", 200, listing(["a_1/index.html"]))
+                                     for c in range(1, 201)], range(1, 201))
+    path = f"{checkpoint_dir(spark)}/one-file-{uuid.uuid4().hex[:8]}"
+    fetches.coalesce(1).write.parquet(path)
+    stored = spark.read.parquet(path)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = lambda df: df.groupBy(F.spark_partition_id().alias("task")).count().count()
+    assert tasks(P.parsed_pages(stored)) == partitions
+    assert tasks(P.listing_links(stored, crawls.hint("broadcast"))) == partitions
